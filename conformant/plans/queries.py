@@ -252,3 +252,30 @@ def approx_distinct_customers_monthly(spark: SparkSession, feed_dir: str) -> Dat
 
 def approx_lead_time_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.approx_lead_time_quantiles(open_silver(spark, feed_dir))
+
+
+# Batch jobs
+
+
+def silver_build(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Run the raw-to-Silver job into a fresh folder under the checkpoint root; return its rule report.
+
+    The job writes Silver only when no blocking rule fails; the report is
+    returned either way.
+    """
+    from conformant.plans.jobs import run_silver_build
+    from conformant.session import ensure_checkpoint_dir, work_dir
+
+    ensure_checkpoint_dir(spark)
+    return run_silver_build(open_feeds(spark, feed_dir), work_dir(spark, "silver"), raise_on_failure=False).report
+
+
+def gold_build(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the Silver tables of the feeds, then run the Silver-to-Gold job on them."""
+    from conformant.plans.jobs import run_gold_build, write_silver_tables
+    from conformant.session import ensure_checkpoint_dir, work_dir
+
+    ensure_checkpoint_dir(spark)
+    base = work_dir(spark, "warehouse")
+    write_silver_tables(open_silver(spark, feed_dir), f"{base}/silver")
+    return run_gold_build(spark, f"{base}/silver", f"{base}/gold")
