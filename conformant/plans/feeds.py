@@ -7,12 +7,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from conformant.plans.retail import ENTITIES, SHOPS, ShopSpec
-from conformant.sources.tables import read_table
+from conformant.sources.tables import read_landed
 
 
 @dataclass
 class RetailFeeds:
-    """The raw feeds of every shop, read lazily from ``<base>/<entity>_<shop>.<fmt>``."""
+    """The raw feeds of every shop, read lazily from the files landed in ``base``.
+
+    A feed is every file named ``<entity>_<shop>.<fmt>`` or
+    ``<entity>_<shop>-<part>.<fmt>`` in the folder.
+    """
 
     spark: SparkSession
     base: str
@@ -24,7 +28,7 @@ class RetailFeeds:
             raise ValueError(f"unknown entity {entity!r}")
         key = (entity, shop.source)
         if key not in self._cache:
-            self._cache[key] = read_table(self.spark, self.base, shop.feed_name(entity), self.fmt)
+            self._cache[key] = read_landed(self.spark, self.base, shop.feed_name(entity), self.fmt)
         return self._cache[key]
 
     def each(self, entity: str):

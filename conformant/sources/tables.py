@@ -21,12 +21,27 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def landed_pattern(feed: str, fmt: str = "parquet") -> str:
+    """File-name pattern of a feed's landed files: ``<feed>.<fmt>`` or ``<feed>-<part>.<fmt>``."""
+    return f"{{{feed}.{fmt},{feed}-*.{fmt}}}"
+
+
+def read_landed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet") -> DataFrame:
+    """Read every landed file of one feed in ``folder`` as one table."""
+    if fmt == "parquet":
+        return spark.read.option("pathGlobFilter", landed_pattern(feed, fmt)).parquet(folder)
+    if fmt == "csv":
+        return read_csv_feed(spark, folder, path_glob=landed_pattern(feed, fmt))
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
 def read_csv_feed(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
     null_tokens: tuple[str, ...] = (),
     multi_line: bool = False,
+    path_glob: str | None = None,
 ) -> DataFrame:
     """Read a headered, quoted UTF-8 CSV feed with every column as text.
 
@@ -36,8 +51,9 @@ def read_csv_feed(
     postal codes. ``null_tokens`` lists texts read as null. ``multi_line`` is
     opt-in because it prevents splitting a file across tasks.
     """
+    reader = spark.read.option("pathGlobFilter", path_glob) if path_glob else spark.read
     df = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("multiLine", multi_line)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conformant.operators.harmonize import union_sources
 from conformant.plans.retail import SHOPS
+from conformant.sources.tables import landed_pattern
 
 
 def feed_stream(
@@ -16,7 +17,7 @@ def feed_stream(
     Files named ``<feed>.parquet`` or ``<feed>-<anything>.parquet`` are picked
     up in arrival order; the schema is taken from the files present at start.
     """
-    pattern = f"{{{feed}.parquet,{feed}-*.parquet}}"
+    pattern = landed_pattern(feed)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
