@@ -7,54 +7,42 @@ from pyspark.sql import functions as F
 
 from conformant.functions.text import strip_text
 
-# ISO year-month-day, optionally followed by a space or T and H:m or H:m:s.
-ISO_DATE = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?$"
-)
-# Two one-or-two digit fields and a four digit year, separated by / or -,
-# optionally followed by a space and H:m or H:m:s. Which of the first two
-# fields is the day depends on the source.
-LOCAL_DATE = (
-    r"^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})"
-    r"(?: ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?$"
+# Accepted date texts, after surrounding white space is removed:
+#   ISO year-month-day, optionally followed by a space or T and H:m or H:m:s
+#     groups: 1 year, 2 month, 3 day, 4 time
+#   two 1-2 digit fields and a 4-digit year, separated by / or -, optionally
+#   followed by a space and H:m or H:m:s (day or month first by source)
+#     groups: 5 first field, 6 second field, 7 year, 8 time
+# Year 0000 is rejected.
+DATE_PATTERN = (
+    r"^(?:((?!0000)[0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?))?"
+    r"|([0-9]{1,2})[/-]([0-9]{1,2})[/-]((?!0000)[0-9]{4})(?: ([0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?))?)$"
 )
+# Rewrites of an accepted text to ``year-month-day time``.
+DAY_FIRST_REWRITE = "$1$7-$2$6-$3$5 $4$8"
+MONTH_FIRST_REWRITE = "$1$7-$2$5-$3$6 $4$8"
 
 # Value used where a missing date must still be stored as a timestamp.
 MISSING_DATE = "1700-01-01 00:00:00"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, idx), F.lit("")).try_cast("int")
-
-
 def parse_locale_date(col: Column | str, day_first: bool) -> Column:
     """Parse feed date text into ``timestamp_ntz``.
 
     Accepts ISO dates (optionally with time) and local ``d/M/yyyy`` (day first)
     or ``M/d/yyyy`` (month first) dates with ``/`` or ``-`` separators and an
     optional time. Anything else, including impossible dates such as
-    31/02/2023, gives null.
+    31/02/2023 or times such as 24:00, gives null.
+
+    One pattern validates the text and one rewrite puts the fields in
+    ``year-month-day time`` order; the zone-free cast to ``timestamp_ntz``
+    then checks the calendar. Two regular-expression passes per value keep
+    the parse cheap wherever Spark places it (projections or pushed filters).
     """
     text = strip_text(col)
-    is_iso = text.rlike(ISO_DATE)
-    is_local = text.rlike(LOCAL_DATE)
-    first, second = _group(text, LOCAL_DATE, 1), _group(text, LOCAL_DATE, 2)
-    day_local, month_local = (first, second) if day_first else (second, first)
-
-    def pick(iso_idx: int, local: Column) -> Column:
-        return F.when(is_iso, _group(text, ISO_DATE, iso_idx)).when(is_local, local)
-
-    year = pick(1, _group(text, LOCAL_DATE, 3))
-    month = pick(2, month_local)
-    day = pick(3, day_local)
-    hour = F.coalesce(pick(4, _group(text, LOCAL_DATE, 4)), F.lit(0))
-    minute = F.coalesce(pick(5, _group(text, LOCAL_DATE, 5)), F.lit(0))
-    second = F.coalesce(pick(6, _group(text, LOCAL_DATE, 6)), F.lit(0))
-    valid = (year >= 1) & (second < 60)
-    return F.when(
-        valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    ).cast("timestamp_ntz")
+    rewrite = DAY_FIRST_REWRITE if day_first else MONTH_FIRST_REWRITE
+    canonical = F.regexp_replace(text, DATE_PATTERN, rewrite)
+    return F.when(text.rlike(DATE_PATTERN), canonical.try_cast("timestamp_ntz"))
 
 
 def fill_missing_date(col: Column | str, sentinel: str = MISSING_DATE) -> Column:
