@@ -43,29 +43,57 @@ def null_violations(df: DataFrame, col: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RuleCheck:
-    """One rule over one scope; ``offending`` holds the rows (or key values) that break it."""
+    """One rule over one scope.
+
+    Either ``offending`` holds the offending rows (or repeated key values), or
+    ``base`` and ``condition`` describe a row rule: the rows of ``base`` where
+    ``condition`` holds. Row rules over the same base are counted together in
+    a single pass.
+    """
 
     rule: str
     scope: str
     severity: str
     offending: DataFrame | None = None
     fixed_count: int | None = None
-    sample_columns: tuple[str, ...] = field(default_factory=tuple)
+    base: DataFrame | None = None
+    condition: Column | None = None
+
+    def rows(self) -> DataFrame | None:
+        if self.offending is not None:
+            return self.offending
+        if self.base is not None:
+            return self.base.where(self.condition)
+        return None
 
     def count_frame(self) -> DataFrame:
         """One-row frame (rule, scope, severity, violations)."""
-        if self.offending is None:
-            raise ValueError("a rule with a fixed count has no frame")
-        return self.offending.agg(F.count(F.lit(1)).alias("violations")).select(
+        return self.rows().agg(F.count(F.lit(1)).alias("violations")).select(
             F.lit(self.rule).alias("rule"), F.lit(self.scope).alias("scope"),
             F.lit(self.severity).alias("severity"), "violations",
         )
 
 
+def _row_rules_frame(base: DataFrame, checks: Sequence[RuleCheck]) -> DataFrame:
+    """All row rules over one base counted in one aggregate, one output row per rule."""
+    counts = base.agg(*[F.count_if(F.coalesce(c.condition, F.lit(False))).alias(f"c{i}") for i, c in enumerate(checks)])
+    rows = F.array(*[
+        F.struct(F.lit(c.rule).alias("rule"), F.lit(c.scope).alias("scope"),
+                 F.lit(c.severity).alias("severity"), F.col(f"c{i}").cast("long").alias("violations"))
+        for i, c in enumerate(checks)
+    ])
+    return counts.select(F.explode(rows).alias("r")).select("r.*")
+
+
 def rule_report(spark, checks: Sequence[RuleCheck]) -> DataFrame:
     """All rule counts as one frame (rule, scope, severity, violations)."""
-    fixed = [(c.rule, c.scope, c.severity, int(c.fixed_count)) for c in checks if c.offending is None]
+    fixed = [(c.rule, c.scope, c.severity, int(c.fixed_count)) for c in checks if c.fixed_count is not None]
     frames = [c.count_frame() for c in checks if c.offending is not None]
+    by_base: dict[int, list[RuleCheck]] = {}
+    for c in checks:
+        if c.base is not None:
+            by_base.setdefault(id(c.base), []).append(c)
+    frames += [_row_rules_frame(group[0].base, group) for group in by_base.values()]
     if fixed:
         frames.append(spark.createDataFrame(fixed, RULE_REPORT_SCHEMA))
     out = frames[0]
@@ -91,7 +119,8 @@ def failed_errors(report_rows, checks: Sequence[RuleCheck], sample_size: int = 3
         if r["severity"] == ERROR and r["violations"] > 0:
             check = by_key.get((r["rule"], r["scope"]))
             sample = []
-            if check is not None and check.offending is not None:
-                sample = [row.asDict() for row in check.offending.limit(sample_size).collect()]
+            rows = check.rows() if check is not None else None
+            if rows is not None and sample_size > 0:
+                sample = [row.asDict() for row in rows.limit(sample_size).collect()]
             failures.append((r["rule"], r["scope"], r["violations"], sample))
     return failures

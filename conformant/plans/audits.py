@@ -22,7 +22,6 @@ from conformant.operators.quality import (
     RuleCheck,
     date_order_violations,
     format_violations,
-    null_violations,
     rule_report,
     unique_violations,
 )
@@ -285,35 +284,41 @@ def shipping_label_codes(feeds: RetailFeeds) -> DataFrame:
 
 
 def rule_checks(feeds: RetailFeeds, silver: SilverLayer) -> list[RuleCheck]:
-    """Every data-quality rule of the raw-to-Silver job, per shop and globally."""
+    """Every data-quality rule of the raw-to-Silver job, per shop and globally.
+
+    Row rules over one table share a single counting pass; each uniqueness
+    rule is one aggregation of its key.
+    """
     checks: list[RuleCheck] = []
     for shop in SHOPS:
         missing = sum(len(missing_columns(feeds.raw(e, shop), shop.required(e))) for e in ENTITIES)
         checks.append(RuleCheck("required_columns", shop.source, ERROR, fixed_count=missing))
+    orders = silver.orders.withColumn("delay_days", whole_days_elapsed("order_date", "ship_date"))
     for shop in SHOPS:
         cats, prods = feeds.raw("categories", shop), feeds.raw("products", shop)
-        custs, orders = feeds.raw("customers", shop), feeds.raw("orders", shop)
+        custs, raw_orders = feeds.raw("customers", shop), feeds.raw("orders", shop)
         cat_code = F.col(raw_column(shop, "categories", "category_code"))
         prod_code = F.col(raw_column(shop, "products", "product_code"))
         cust_id = F.col(raw_column(shop, "customers", "customer_id"))
         gov = F.col(raw_column(shop, "customers", "gov_id"))
         order_id = F.col(raw_column(shop, "orders", "order_id_source"))
         s = shop.source
-        silver_orders = silver.orders.where(F.col("source_system") == s)
+        in_shop = F.col("source_system") == s
         checks += [
-            RuleCheck("category_code_format", s, ERROR, cats.where(~matches_exactly(cat_code, CATEGORY_CODE_PATTERN))),
-            RuleCheck("product_code_format", s, ERROR, prods.where(~matches_exactly(prod_code, PRODUCT_CODE_PATTERN))),
-            RuleCheck("gov_id_format", s, ERROR, custs.where(~matches_exactly(gov, GOV_ID_PATTERN))),
+            RuleCheck("category_code_format", s, ERROR, base=cats,
+                      condition=~matches_exactly(cat_code, CATEGORY_CODE_PATTERN)),
+            RuleCheck("product_code_format", s, ERROR, base=prods,
+                      condition=~matches_exactly(prod_code, PRODUCT_CODE_PATTERN)),
+            RuleCheck("gov_id_format", s, ERROR, base=custs, condition=~matches_exactly(gov, GOV_ID_PATTERN)),
             RuleCheck("category_code_unique", s, ERROR, unique_violations(cats, [cat_code])),
             RuleCheck("product_code_unique", s, ERROR, unique_violations(prods, [prod_code])),
             RuleCheck("customer_id_unique", s, ERROR, unique_violations(custs, [cust_id])),
             RuleCheck("gov_id_unique", s, ERROR, unique_violations(custs, [gov])),
-            RuleCheck("order_id_unique", s, ERROR, unique_violations(orders, [order_id])),
-            RuleCheck(
-                "order_before_ship", s, ERROR,
-                silver_orders.where(F.col("order_date") > F.col("ship_date")),
-            ),
-            RuleCheck("ship_delay", s, WARNING, ship_delay_warnings(silver).where(F.col("source_system") == s)),
+            RuleCheck("order_id_unique", s, ERROR, unique_violations(raw_orders, [order_id])),
+            RuleCheck("order_before_ship", s, ERROR, base=orders,
+                      condition=in_shop & (F.col("order_date") > F.col("ship_date"))),
+            RuleCheck("ship_delay", s, WARNING, base=orders,
+                      condition=in_shop & (F.col("delay_days") > MAX_SHIP_DELAY_DAYS)),
         ]
     checks += [
         RuleCheck("category_code_unique", "ALL", ERROR, unique_violations(silver.categories, ["category_code"])),
@@ -321,7 +326,7 @@ def rule_checks(feeds: RetailFeeds, silver: SilverLayer) -> list[RuleCheck]:
         RuleCheck("global_customer_id_unique", "ALL", ERROR, unique_violations(silver.customers, ["global_customer_id"])),
         RuleCheck("global_order_id_unique", "ALL", ERROR, unique_violations(silver.orders, ["global_order_id"])),
         RuleCheck("line_key_unique", "ALL", ERROR, unique_violations(silver.order_items, ["order_id", "line_number"])),
-        RuleCheck("quantity_present", "ALL", ERROR, null_violations(silver.order_items, "quantity")),
+        RuleCheck("quantity_present", "ALL", ERROR, base=silver.order_items, condition=F.col("quantity").isNull()),
     ]
     return checks
 

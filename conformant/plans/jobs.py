@@ -65,7 +65,7 @@ def run_silver_build(
     rows = rule_report(spark, checks).collect()
     report = spark.createDataFrame(rows, RULE_REPORT_SCHEMA)
     written = [write_table(ship_delay_warnings(silver), f"{out}/{WARNINGS_TABLE}")]
-    failures = failed_errors(rows, checks, sample_size)
+    failures = failed_errors(rows, checks, sample_size if raise_on_failure else 0)
     if failures:
         if raise_on_failure:
             raise RuleViolationError(failures)
