@@ -170,18 +170,33 @@ def late_arrivals(silver: SilverLayer, late_days: int = LATE_LANDING_DAYS) -> Da
     )
 
 
-def approx_distinct_customers_monthly(silver: SilverLayer, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct ordering customers per shop and order month (HyperLogLog++).
-
-    Small groups are counted exactly by the sketch's sparse mode; ``rsd`` sets
-    the relative standard deviation of larger groups.
+def approx_distinct_customers_monthly(
+    silver: SilverLayer, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Approximate distinct ordering customers per shop and order month.
+
+    A HyperLogLog++ sketch (relative standard deviation ``rsd``) counts every
+    group in one partially aggregated pass. Groups whose estimate is below
+    ``exact_below`` are recounted exactly, from their own rows only, so small
+    groups are never off by one; large groups keep the sketch's estimate.
     """
-    o = silver.orders.where(F.col("global_customer_id").isNotNull() & F.col("order_date").isNotNull())
-    return o.groupBy(
+    keys = ["source_system", "order_year", "order_month"]
+    o = silver.orders.where(F.col("global_customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
         "source_system",
         F.year("order_date").cast("int").alias("order_year"),
         F.month("order_date").cast("int").alias("order_month"),
-    ).agg(F.approx_count_distinct("global_customer_id", rsd).cast("long").alias("approx_customers"))
+        "global_customer_id",
+    )
+    approx = o.groupBy(*keys).agg(F.approx_count_distinct("global_customer_id", rsd).alias("_approx"))
+    small = approx.where(F.col("_approx") < exact_below).select(*keys)
+    exact = (
+        o.join(small, keys, "left_semi")
+        .select(*keys, "global_customer_id").distinct()
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return approx.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("approx_customers")
+    )
 
 
 def approx_lead_time_quantiles(silver: SilverLayer, accuracy: int = 10_000) -> DataFrame:

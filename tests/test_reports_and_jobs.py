@@ -145,3 +145,38 @@ def test_missing_column_is_reported(spark):
     feeds._cache[("orders", "UK")] = feeds._cache[("orders", "UK")].drop("status")
     got = audits.required_columns(feeds).collect()
     assert [(r["feed"], r["missing_column"]) for r in got] == [("orders_uk", "status")]
+
+
+def test_approx_distinct_is_exact_for_small_groups(spark, data_dir):
+    from conformant.plans import queries
+
+    folder = f"{data_dir}/sf0.01"
+    silver = queries.open_silver(spark, folder)
+    got = {(r[0], r[1], r[2]): r[3] for r in analytics.approx_distinct_customers_monthly(silver).collect()}
+    o = silver.orders.where("global_customer_id IS NOT NULL AND order_date IS NOT NULL")
+    exact = {
+        (r[0], r[1], r[2]): r[3]
+        for r in o.groupBy("source_system", F.year("order_date"), F.month("order_date"))
+        .agg(F.countDistinct("global_customer_id")).collect()
+    }
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
+
+
+def test_lead_time_quantiles_have_small_rank_error(spark, data_dir):
+    from conformant.plans import queries
+
+    silver = queries.open_silver(spark, f"{data_dir}/sf0.01")
+    got = analytics.approx_lead_time_quantiles(silver).collect()
+    days = {}
+    for r in reports.lead_days(silver).select("source_system", "lead_days").collect():
+        days.setdefault(r[0], []).append(r[1])
+    assert {(r["source_system"], r["quantile"]) for r in got} == {(s, q) for s in days for q in (0.5, 0.9, 0.99)}
+    for r in got:
+        values = days[r["source_system"]]
+        n = len(values)
+        assert r["lead_days"] in values
+        below = sum(v < r["lead_days"] for v in values) / n
+        at_or_below = sum(v <= r["lead_days"] for v in values) / n
+        assert below <= r["quantile"] + 0.01 and at_or_below >= r["quantile"] - 0.01

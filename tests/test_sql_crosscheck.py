@@ -34,9 +34,7 @@ def canonical(rows):
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
-    base = os.path.join(data_dir, request.param) if request.param != "odd" else os.path.join(
-        os.path.dirname(data_dir.rstrip("/")) if False else data_dir, "odd"
-    )
+    base = os.path.join(data_dir, request.param)
     if not os.path.isdir(base):
         pytest.skip(f"no {request.param} folder")
     return base
