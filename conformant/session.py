@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_fallback_roots: dict[int, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -15,10 +17,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs put lineage cuts, stream checkpoints and work tables under it, so on a
     cluster it must be a shared file system path.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or _fallback_roots.get(id(spark.sparkContext))
     if not root:
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -29,14 +32,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     set ``spark.checkpoint.dir``.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="conformant-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+    if not root and id(spark.sparkContext) not in _fallback_roots:
+        local = tempfile.mkdtemp(prefix="conformant-checkpoints-")
+        _fallback_roots[id(spark.sparkContext)] = local
+        try:
+            spark.conf.set(CHECKPOINT_KEY, local)
+        except Exception:
+            pass
     return checkpoint_root(spark)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
-    import uuid
-
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
