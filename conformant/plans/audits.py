@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conformant.functions.dates import parse_locale_date, whole_days_elapsed
-from conformant.functions.keys import global_id
+from conformant.functions.keys import GLOBAL_ID_WIDTH, global_id
 from conformant.functions.text import NOT_DEFINED, matches_exactly, normalize_text
 from conformant.operators.aggregates import stack_rows
 from conformant.operators.dimensions import alias_member
@@ -199,7 +199,7 @@ def unmapped_labels(silver: SilverLayer) -> DataFrame:
     )
 
 
-def global_id_map(feeds: RetailFeeds) -> DataFrame:
+def global_id_map(feeds: RetailFeeds, width: int = GLOBAL_ID_WIDTH) -> DataFrame:
     """Every shop customer and order id with its global id (one shared id space per shop)."""
     parts = []
     for shop in SHOPS:
@@ -214,16 +214,20 @@ def global_id_map(feeds: RetailFeeds) -> DataFrame:
                 F.col(raw_column(shop, entity, common)).cast("long").alias("source_id"),
             ))
     pairs = stack_rows(parts).where(F.col("source_id").isNotNull()).distinct()
-    return pairs.withColumn("global_id", global_id(F.col("source_id"), F.col("source_system")))
+    return pairs.withColumn("global_id", global_id(F.col("source_id"), F.col("source_system"), width))
 
 
-def global_id_collisions(feeds: RetailFeeds) -> DataFrame:
-    """Global ids shared by two or more distinct (shop, id) pairs."""
-    m = global_id_map(feeds)
-    grouped = m.groupBy("global_id").agg(
-        F.count(F.lit(1)).alias("n_keys"),
-        F.sort_array(F.collect_list(F.struct("source_system", "source_id"))).alias("_pairs"),
-    ).where(F.col("n_keys") >= 2)
+def global_id_collisions(feeds: RetailFeeds, width: int = GLOBAL_ID_WIDTH) -> DataFrame:
+    """Global ids shared by two or more distinct (shop, id) pairs.
+
+    Ids are counted first (a plain hash aggregate); the pairs are gathered
+    only for the few ids that collide.
+    """
+    m = global_id_map(feeds, width)
+    shared = m.groupBy("global_id").agg(F.count(F.lit(1)).alias("n_keys")).where(F.col("n_keys") >= 2)
+    grouped = m.join(shared, "global_id", "inner").groupBy("global_id", "n_keys").agg(
+        F.sort_array(F.collect_list(F.struct("source_system", "source_id"))).alias("_pairs")
+    )
     return grouped.select(
         "global_id", "n_keys",
         F.transform("_pairs", lambda p: F.concat(p["source_system"], F.lit(":"), p["source_id"].cast("string"))).alias("keys"),

@@ -180,3 +180,22 @@ def test_lead_time_quantiles_have_small_rank_error(spark, data_dir):
         below = sum(v < r["lead_days"] for v in values) / n
         at_or_below = sum(v <= r["lead_days"] for v in values) / n
         assert below <= r["quantile"] + 0.01 and at_or_below >= r["quantile"] - 0.01
+
+
+def test_global_id_collisions_with_a_narrow_id(spark):
+    """With 1-hex-digit ids, 40 customer ids must collide; the audit lists every shared id."""
+    rows = clean_rows()
+    rows[("customers", "ES")] = [
+        (i, "12345678Z", "N", None, None, None, None, None, None, None, None, None, T0) for i in range(1, 41)
+    ]
+    feeds = make_feeds(spark, rows)
+    by_id = {}
+    for r in audits.global_id_map(feeds, width=1).collect():
+        by_id.setdefault(r["global_id"], []).append(f"{r['source_system']}:{r['source_id']}")
+    expected = {
+        g: sorted(p, key=lambda k: (k.split(":")[0], int(k.split(":")[1])))
+        for g, p in by_id.items() if len(p) >= 2
+    }
+    got = {r["global_id"]: (r["n_keys"], list(r["keys"])) for r in audits.global_id_collisions(feeds, width=1).collect()}
+    assert got == {g: (len(p), p) for g, p in expected.items()}
+    assert audits.global_id_collisions(feeds).count() == 0
