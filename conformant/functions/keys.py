@@ -24,7 +24,7 @@ def global_id(source_id: Column | str, source: Column | str, width: int = GLOBAL
     """
     sid = F.col(source_id) if isinstance(source_id, str) else source_id
     src = F.lit(source) if isinstance(source, str) else source
-    name = F.concat(F.upper(strip_text(src)), F.lit(":"), sid.cast("long").cast("string"))
+    name = F.concat(F.upper(strip_text(src)), F.lit(":"), sid.try_cast("long").cast("string"))
     digest = F.sha1(F.concat(F.unhex(F.lit(GLOBAL_ID_NAMESPACE.hex)), F.encode(name, "UTF-8")))
     return F.substring(digest, 1, width)
 

@@ -109,17 +109,17 @@ def customers_frame(raw: DataFrame, shop: ShopSpec) -> DataFrame:
 
     return df.select(
         global_id("customer_id", shop.source).alias("global_customer_id"),
-        F.col("customer_id").cast("long").alias("customer_id"),
+        F.col("customer_id").try_cast("long").alias("customer_id"),
         "gov_id", "customer_name",
         normalize_text("email").alias("email"),
         country.alias("country"),
         "region", "city",
-        F.col("postal_code").cast("string").alias("postal_code"),
+        F.col("postal_code").try_cast("string").alias("postal_code"),
         "address",
         parse("registration_date").alias("registration_date"),
         fill_missing_date(parse("deactivation_date")).alias("deactivation_date"),
         fill_missing_date(parse("activation_date")).alias("activation_date"),
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        F.col("loaded_at").try_cast("timestamp_ntz").alias("loaded_at"),
     )
 
 
@@ -130,15 +130,15 @@ def orders_frame(raw: DataFrame, shop: ShopSpec) -> DataFrame:
     return df.select(
         global_id("order_id_source", shop.source).alias("global_order_id"),
         global_id("customer_id_source", shop.source).alias("global_customer_id"),
-        F.col("order_id_source").cast("long").alias("order_id_source"),
-        F.col("customer_id_source").cast("long").alias("customer_id_source"),
+        F.col("order_id_source").try_cast("long").alias("order_id_source"),
+        F.col("customer_id_source").try_cast("long").alias("customer_id_source"),
         parse_locale_date("order_date", shop.day_first).alias("order_date"),
         parse_locale_date("ship_date", shop.day_first).alias("ship_date"),
         "payment_type", "status",
         label.alias("delivery_method"),
         F.lit(shop.source).alias("source_system"),
         code.alias("shipping_method_id"),
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        F.col("loaded_at").try_cast("timestamp_ntz").alias("loaded_at"),
     )
 
 
@@ -149,13 +149,13 @@ def order_items_frame(raw: DataFrame, shop: ShopSpec) -> DataFrame:
     return df.select(
         global_id("order_id", shop.source).alias("order_id"),
         "product_code",
-        F.col("quantity").cast("int").alias("quantity"),
+        F.col("quantity").try_cast("int").alias("quantity"),
         local.alias("original_unit_price"),
-        F.col("returned").cast("boolean").alias("returned"),
+        F.col("returned").try_cast("boolean").alias("returned"),
         F.lit(shop.source).alias("source_system"),
         eur.alias("unit_price_eur"),
-        F.col("record_no").cast("long").alias("record_no"),
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        F.col("record_no").try_cast("long").alias("record_no"),
+        F.col("loaded_at").try_cast("timestamp_ntz").alias("loaded_at"),
     )
 
 
