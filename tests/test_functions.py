@@ -17,6 +17,7 @@ def one_col(spark, values, typ="string"):
 
 
 def test_strip_and_normalize(spark):
+    # The addresses here and below are made up for the test.
     df = one_col(spark, ["\tA@Example.COM ", None, " x　", "\x1cy\n"])
     got = [r[0] for r in df.select(normalize_text("v")).collect()]
     assert got == ["a@example.com", None, "x", "y"]
