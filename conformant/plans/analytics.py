@@ -10,8 +10,10 @@ from conformant.functions.money import cents, exact_sum, line_amount
 from conformant.functions.text import NOT_DEFINED
 from conformant.operators.lookups import bounded_broadcast, flag_known
 from conformant.plans.gold import GoldLayer
-from conformant.plans.reports import lead_days
-from conformant.plans.retail import SHIPPING_METHODS
+from conformant.operators.dimensions import alias_member
+from conformant.functions.text import normalize_text
+from conformant.plans.reports import lead_days, order_totals
+from conformant.plans.retail import ORDER_STATUSES, SHIPPING_METHODS
 from conformant.plans.silver import SilverLayer
 
 # Lag, in whole days, above which a landing counts as late.
@@ -213,3 +215,48 @@ def approx_lead_time_quantiles(silver: SilverLayer, accuracy: int = 10_000) -> D
     return per_shop.select("source_system", F.explode(pairs).alias("p")).select(
         "source_system", F.col("p.quantile").alias("quantile"), F.col("p.lead_days").cast("long").alias("lead_days")
     )
+
+
+def order_status_transitions(silver: SilverLayer) -> DataFrame:
+    """How orders move between statuses across their landed versions, per shop.
+
+    Versions of one global order id are ordered by landing time; each change
+    of the normalised status between consecutive versions counts once as
+    (from_status, to_status). Statuses are catalog names where a label maps
+    to one, else the normalised label.
+    """
+    _, name = alias_member(F.col("status"), ORDER_STATUSES)
+    status = F.coalesce(name, normalize_text("status"))
+    o = silver.orders.where(F.col("global_order_id").isNotNull()).select(
+        "source_system", "global_order_id", "loaded_at", status.alias("to_status")
+    )
+    w = Window.partitionBy("global_order_id").orderBy("loaded_at", "to_status")
+    changes = o.withColumn("from_status", F.lag("to_status").over(w)).where(
+        F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status"))
+    )
+    return changes.groupBy("source_system", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.count_distinct("global_order_id").alias("n_orders")
+    )
+
+
+def customer_cohort_revenue(silver: SilverLayer) -> DataFrame:
+    """Euro revenue by first-order month (cohort) and months since that first order.
+
+    A customer's cohort is the month of their earliest order date. Each order
+    contributes its exact line total to the month offset between its order
+    date and the cohort month; active_customers counts distinct customers
+    ordering at that offset.
+    """
+    orders = silver.orders.where(F.col("global_customer_id").isNotNull() & F.col("order_date").isNotNull())
+    month = F.trunc(F.to_date("order_date"), "month")
+    firsts = orders.groupBy("global_customer_id").agg(F.min(month).alias("cohort_month"))
+    totals = order_totals(silver)
+    per_order = orders.select("global_customer_id", "global_order_id", month.alias("order_month")).join(
+        totals, F.col("global_order_id") == totals["order_id"], "inner"
+    )
+    joined = per_order.join(firsts, "global_customer_id", "inner")
+    offset = F.months_between("order_month", "cohort_month").cast("int")
+    return joined.groupBy(F.date_format("cohort_month", "yyyy-MM").alias("cohort"), offset.alias("months_since_first")).agg(
+        F.count_distinct("global_customer_id").alias("active_customers"),
+        F.sum("order_total").cast("double").alias("revenue_eur"),
+    )

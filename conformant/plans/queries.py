@@ -254,6 +254,14 @@ def approx_lead_time_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.approx_lead_time_quantiles(open_silver(spark, feed_dir))
 
 
+def order_status_transitions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.order_status_transitions(open_silver(spark, feed_dir))
+
+
+def customer_cohort_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.customer_cohort_revenue(open_silver(spark, feed_dir))
+
+
 # Batch jobs
 
 

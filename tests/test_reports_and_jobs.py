@@ -199,3 +199,35 @@ def test_global_id_collisions_with_a_narrow_id(spark):
     got = {r["global_id"]: (r["n_keys"], list(r["keys"])) for r in audits.global_id_collisions(feeds, width=1).collect()}
     assert got == {g: (len(p), p) for g, p in expected.items()}
     assert audits.global_id_collisions(feeds).count() == 0
+
+
+def test_status_transitions_follow_landing_order(spark):
+    rows = clean_rows()
+    t = T0
+    rows[("orders", "ES")] += [
+        (10, 1, "03/04/2024", "05/04/2024", "Tarjeta", "enviado", "estandar", t + dt.timedelta(days=2)),
+        (10, 1, "03/04/2024", "05/04/2024", "Tarjeta", "Entregado ", "estandar", t + dt.timedelta(days=3)),
+        (10, 1, "03/04/2024", "05/04/2024", "Tarjeta", "entregado", "estandar", t + dt.timedelta(days=4)),
+        (11, 2, "2024-01-31", None, "bizum", "cancelado", "urgente", t + dt.timedelta(days=1)),
+    ]
+    got = {(r["source_system"], r["from_status"], r["to_status"]): (r["n_changes"], r["n_orders"])
+           for r in analytics.order_status_transitions(silver_of(spark, rows)).collect()}
+    assert got == {
+        ("ES", "Delivered", "Shipped"): (1, 1),
+        ("ES", "Shipped", "Delivered"): (1, 1),
+        ("ES", "Pending", "cancelado"): (1, 1),
+    }
+
+
+def test_cohort_revenue_brute_force(spark):
+    rows = clean_rows()
+    rows[("orders", "ES")].append((12, 1, "2024-06-15", None, None, None, None, T0))
+    rows[("order_items", "ES")].append((12, "P00001", 2, "5,00", False, 7, T0))
+    got = {(r["cohort"], r["months_since_first"]): (r["active_customers"], r["revenue_eur"])
+           for r in analytics.customer_cohort_revenue(silver_of(spark, rows)).collect()}
+    # ES customer 1: first order 2024-04 (20.10 + 3.50), again in 2024-06 (10.00).
+    # ES customer 2: 2024-01 (36.00). UK customer 1: 2024-03 (4 x 0.12 + 1 x 0.34).
+    assert got == {
+        ("2024-04", 0): (1, 23.6), ("2024-04", 2): (1, 10.0),
+        ("2024-01", 0): (1, 36.0), ("2024-03", 0): (1, 0.82),
+    }
