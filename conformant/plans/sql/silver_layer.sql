@@ -151,4 +151,14 @@ silver_order_items AS (
            order_id, product_code, quantity, original_unit_price, returned, source_system, unit_price_eur,
            record_no, loaded_at
     FROM items_keyed
+),
+fact_lines AS (
+    -- Every Silver line joined to every Silver row of its order, with the line amount
+    -- rounded half away from zero on the shortest decimal form of quantity x price.
+    SELECT i.source_system, i.order_id AS global_order_id, i.product_code, i.quantity, i.unit_price_eur, i.returned,
+           o.order_date, o.payment_type, o.status,
+           round(CAST(CAST(i.quantity * i.unit_price_eur AS VARCHAR) AS DECIMAL(38, 10)), 2) AS amount_eur,
+           CASE WHEN CAST(o.order_date AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+                THEN CAST(o.order_date AS DATE) END AS order_day
+    FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.global_order_id
 )

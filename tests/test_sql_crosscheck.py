@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from conformant.plans import queries
+from conformant.streaming import queries as incremental
 from conformant.plans.sql import names, statement
 
 FEEDS = [
@@ -46,5 +47,6 @@ def test_query_matches_sql(spark, folder, name):
     for feed in FEEDS:
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{folder}/{feed}.parquet')")
     expected = con.execute(statement(name)).fetchall()
-    got = getattr(queries, name)(spark, folder).collect()
+    fn = getattr(queries, name, None) or getattr(incremental, name)
+    got = fn(spark, folder).collect()
     assert canonical(got) == canonical(expected)
