@@ -21,21 +21,24 @@ from conformant.streaming.buckets import (
 def versions(df: DataFrame, key: str, order_col: str, attrs: Sequence[str]) -> DataFrame:
     """Collapse runs of equal rows per key into versions with valid_from / valid_to / is_current.
 
-    Rows are ordered per key by ``order_col`` (ties broken by the attribute
-    tuple). A row whose attributes equal the previous row's extends the
-    current version; a changed row starts a new one, which closes the
-    previous version at its own ``order_col``.
+    Rows are ordered per key by ``order_col``. A row whose attributes equal
+    the previous row's extends the current version; a changed row starts a
+    new one, which closes the previous version at its own ``order_col``.
+    Differing rows that share one ``order_col`` value are resolved to a single
+    state for that instant (the largest attribute tuple), so every version has
+    a distinct ``valid_from`` and a non-empty interval.
     """
-    state = F.struct(*attrs)
-    rows = df.where(F.col(key).isNotNull()).withColumn("_state", state)
-    w = Window.partitionBy(key).orderBy(F.col(order_col), F.col("_state"))
-    starts = rows.withColumn("_prev", F.lag("_state").over(w)).where(
+    others = [a for a in attrs if a != key]
+    at_instant = df.where(F.col(key).isNotNull()).groupBy(key, order_col).agg(
+        F.max(F.struct(*others)).alias("_state")
+    )
+    w = Window.partitionBy(key).orderBy(order_col)
+    starts = at_instant.withColumn("_prev", F.lag("_state").over(w)).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("_state"))
     )
-    w2 = Window.partitionBy(key).orderBy(F.col(order_col), F.col("_state"))
-    out = starts.withColumn("valid_to", F.lead(order_col).over(w2))
+    out = starts.withColumn("valid_to", F.lead(order_col).over(w))
     return out.select(
-        key, *[a for a in attrs if a != key],
+        key, *[F.col(f"_state.{a}").alias(a) for a in others],
         F.col(order_col).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
     )
 

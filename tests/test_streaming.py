@@ -92,6 +92,15 @@ def test_incremental_queries_match_batch(spark, landing):
     expect_history = versions(silver.customers, "global_customer_id", "loaded_at", attrs)
     got_history = handlers["history"].read(spark).select(expect_history.columns)
     assert sortable(rows_of(got_history)) == sortable(rows_of(expect_history))
+    history = got_history.collect()
+    assert len({(r["global_customer_id"], r["valid_from"]) for r in history}) == len(history)
+    by_id = {}
+    for r in history:
+        by_id.setdefault(r["global_customer_id"], []).append((r["valid_from"], r["valid_to"], r["is_current"]))
+    for spans in by_id.values():
+        spans.sort()
+        assert [s[2] for s in spans] == [False] * (len(spans) - 1) + [True]
+        assert all(a[1] == b[0] and a[0] < a[1] for a, b in zip(spans, spans[1:]))
 
     got_lines = handlers["lines"].read(spark)
     assert sortable(rows_of(got_lines)) == sortable(rows_of(silver.order_items.select(got_lines.columns)))
