@@ -4,7 +4,9 @@ Each call streams the feeds that have landed in the folder (available-now
 trigger) into a fresh state folder under the session's checkpoint root, then
 returns the maintained table. Scheduled deployments call the ``start_*``
 functions with a fixed state folder instead, so every run resumes where the
-last one stopped.
+last one stopped. ``n_buckets`` sets how finely the maintained tables are
+split by key: a micro-batch rewrites only the buckets it touches, so it
+should be well above the number of keys in a typical batch.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from conformant.plans.silver import (
     orders_frame,
 )
 from conformant.session import ensure_checkpoint_dir, work_dir
+from conformant.streaming.buckets import DEFAULT_BUCKETS
 from conformant.streaming.history import HistoryMaintainer
 from conformant.streaming.ingest import LineIngest
 from conformant.streaming.runner import run_to_end, start_batches
@@ -33,26 +36,40 @@ from conformant.streaming.upserts import LatestUpsert
 CUSTOMER_ATTRS = [c for c in CUSTOMER_COLUMNS if c != "loaded_at"]
 
 
-def start_orders_latest(spark: SparkSession, folder: str, state: str, **kw) -> tuple[StreamingQuery, LatestUpsert]:
-    handler = LatestUpsert(f"{state}/table", f"{state}/staging", "global_order_id", "loaded_at", ORDER_COLUMNS)
+def start_orders_latest(
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+) -> tuple[StreamingQuery, LatestUpsert]:
+    handler = LatestUpsert(
+        f"{state}/table", f"{state}/staging", "global_order_id", "loaded_at", ORDER_COLUMNS, n_buckets
+    )
     stream = shop_streams(spark, folder, "orders", orders_frame)
     return start_batches(stream, handler, f"{state}/checkpoint", **kw), handler
 
 
-def start_customers_latest(spark: SparkSession, folder: str, state: str, **kw) -> tuple[StreamingQuery, LatestUpsert]:
-    handler = LatestUpsert(f"{state}/table", f"{state}/staging", "global_customer_id", "loaded_at", CUSTOMER_COLUMNS)
+def start_customers_latest(
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+) -> tuple[StreamingQuery, LatestUpsert]:
+    handler = LatestUpsert(
+        f"{state}/table", f"{state}/staging", "global_customer_id", "loaded_at", CUSTOMER_COLUMNS, n_buckets
+    )
     stream = shop_streams(spark, folder, "customers", customers_frame)
     return start_batches(stream, handler, f"{state}/checkpoint", **kw), handler
 
 
-def start_customer_history(spark: SparkSession, folder: str, state: str, **kw) -> tuple[StreamingQuery, HistoryMaintainer]:
-    handler = HistoryMaintainer(f"{state}/table", f"{state}/log", "global_customer_id", "loaded_at", CUSTOMER_ATTRS)
+def start_customer_history(
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+) -> tuple[StreamingQuery, HistoryMaintainer]:
+    handler = HistoryMaintainer(
+        f"{state}/table", f"{state}/log", "global_customer_id", "loaded_at", CUSTOMER_ATTRS, n_buckets
+    )
     stream = shop_streams(spark, folder, "customers", customers_frame)
     return start_batches(stream, handler, f"{state}/checkpoint", **kw), handler
 
 
-def start_line_ingest(spark: SparkSession, folder: str, state: str, **kw) -> tuple[StreamingQuery, LineIngest]:
-    handler = LineIngest(f"{state}/table", f"{state}/log", ORDER_ITEM_COLUMNS)
+def start_line_ingest(
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+) -> tuple[StreamingQuery, LineIngest]:
+    handler = LineIngest(f"{state}/table", f"{state}/log", ORDER_ITEM_COLUMNS, n_buckets=n_buckets)
     stream = shop_streams(spark, folder, "order_items", order_items_frame)
     return start_batches(stream, handler, f"{state}/checkpoint", **kw), handler
 
@@ -64,14 +81,18 @@ def _orders_and_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def start_monthly_sales(spark: SparkSession, folder: str, state: str, **kw) -> tuple[StreamingQuery, MonthlySalesMaintainer]:
-    handler = MonthlySalesMaintainer(state)
+def start_monthly_sales(
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+) -> tuple[StreamingQuery, MonthlySalesMaintainer]:
+    handler = MonthlySalesMaintainer(state, n_buckets)
     return start_batches(_orders_and_lines(spark, folder), handler, f"{state}/checkpoint", **kw), handler
 
 
-def start_current_fact(spark: SparkSession, folder: str, state: str, **kw) -> tuple[StreamingQuery, CurrentFactMaintainer]:
+def start_current_fact(
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+) -> tuple[StreamingQuery, CurrentFactMaintainer]:
     silver = SilverLayer(RetailFeeds(spark, folder))
-    handler = CurrentFactMaintainer(state, silver.customers, silver.products)
+    handler = CurrentFactMaintainer(state, silver.customers, silver.products, n_buckets)
     return start_batches(_orders_and_lines(spark, folder), handler, f"{state}/checkpoint", **kw), handler
 
 
