@@ -23,3 +23,18 @@ def number_within_group(
     numbered = df.filter(F.col(group).isNotNull()).withColumn(out, F.row_number().over(w).cast("int"))
     ungrouped = df.filter(F.col(group).isNull()).withColumn(out, F.lit(None).cast("int"))
     return numbered, ungrouped
+
+
+def number_all_within_group(
+    df: DataFrame, group: str, order_by: Sequence[str], spread: Sequence[str], out: str = "line_number"
+) -> DataFrame:
+    """Like ``number_within_group`` but in one pass over ``df``, keeping null-group rows.
+
+    Rows whose group is null get a null number; they are partitioned by the
+    ``spread`` columns instead, so they scatter across tasks rather than
+    forming one partition.
+    """
+    spread_key = F.concat_ws("\u0000", F.lit("\u0000"), *[F.col(c).cast("string") for c in spread])
+    part = F.coalesce(F.col(group), spread_key)
+    w = Window.partitionBy(part).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    return df.withColumn(out, F.when(F.col(group).isNotNull(), F.row_number().over(w)).cast("int"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conformant.functions.dates import parse_locale_date, whole_days_elapsed
+from conformant.functions.dates import calendar_days_between, parse_locale_date, whole_days_elapsed
 from conformant.functions.keys import GLOBAL_ID_WIDTH, global_id
 from conformant.functions.text import NOT_DEFINED, matches_exactly, normalize_text
 from conformant.operators.aggregates import stack_rows
@@ -340,24 +340,68 @@ def feed_rule_violations(feeds: RetailFeeds, silver: SilverLayer) -> DataFrame:
     return rule_report(feeds.spark, rule_checks(feeds, silver))
 
 
+def _audit_rows(metrics: DataFrame, entries) -> DataFrame:
+    """Unpivot a one-row metrics frame into (check, subject, value, passed) rows."""
+    rows = []
+    for check, subject, col, expect_zero in entries:
+        value = F.col(col).cast("double")
+        passed = (value == 0) if expect_zero else F.lit(None).cast("boolean")
+        rows.append(F.struct(
+            F.lit(check).alias("check"), F.lit(subject).alias("subject"), value.alias("value"), passed.alias("passed")
+        ))
+    return metrics.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
 def silver_audit(silver: SilverLayer) -> DataFrame:
-    """The whole Silver audit set as (check, subject, value, passed) rows."""
+    """The whole Silver audit set as (check, subject, value, passed) rows.
+
+    Row-level checks of each table are computed in one aggregate pass over
+    it; key and foreign-key checks are one aggregation or anti-join each.
+    Checks that expect zero pass exactly when their value is 0.
+    """
     from conformant.plans import reports
+    from conformant.plans.retail import MAX_LINE_QUANTITY
+
+    lead = calendar_days_between("order_date", "ship_date")
+    orders = silver.orders.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("ship_date") < F.col("order_date")).alias("date_violations"),
+        F.round(F.avg(lead), 2).alias("lead_avg"),
+        F.min(lead).alias("lead_min"),
+        F.max(lead).alias("lead_max"),
+    )
+    p, q = F.col("unit_price_eur"), F.col("quantity")
+    items = silver.order_items.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(p.isNull() | (p <= 0) | q.isNull() | (q <= 0) | (q > MAX_LINE_QUANTITY)).alias("bad_lines"),
+    )
+
+    def bad(c: str):
+        return F.col(c).isNull() | (F.col(c) <= 0)
+
+    products = silver.products.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(bad("unit_price_es") | bad("unit_price_uk")).alias("bad_prices")
+    )
+    categories = silver.categories.agg(F.count(F.lit(1)).alias("rows"))
+    customers = silver.customers.agg(F.count(F.lit(1)).alias("rows"))
 
-    def rows(df: DataFrame, check: str, subject: Column, value: Column, expect_zero: bool) -> DataFrame:
-        v = value.cast("double")
-        passed = (v == 0) if expect_zero else F.lit(None).cast("boolean")
-        return df.select(F.lit(check).alias("check"), subject.alias("subject"), v.alias("value"), passed.alias("passed"))
+    def keyed(df: DataFrame, check: str, subject_col: str, value_col: str) -> DataFrame:
+        v = F.col(value_col).cast("double")
+        return df.select(F.lit(check).alias("check"), F.col(subject_col).alias("subject"), v.alias("value"),
+                         (v == 0).alias("passed"))
 
-    lead = reports.lead_time(silver)
     return stack_rows([
-        rows(reports.row_counts(silver), "row_count", F.col("table_name"), F.col("row_count"), False),
-        rows(reports.duplicate_keys(silver), "duplicate_keys", F.col("table_name"), F.col("duplicate_count"), True),
-        rows(reports.orphans(silver), "orphans", F.col("relation"), F.col("orphan_count"), True),
-        rows(reports.date_violations(silver), "date_violations", F.lit("orders"), F.col("violations"), True),
-        rows(reports.bad_prices(silver), "bad_prices", F.lit("products"), F.col("bad_prices"), True),
-        rows(reports.bad_lines(silver), "bad_lines", F.lit("order_items"), F.col("bad_lines"), True),
-        rows(lead, "lead_time_avg", F.lit("orders"), F.col("avg_lead_time_days"), False),
-        rows(lead, "lead_time_min", F.lit("orders"), F.col("min_days"), False),
-        rows(lead, "lead_time_max", F.lit("orders"), F.col("max_days"), False),
+        _audit_rows(orders, [
+            ("row_count", "orders", "rows", False),
+            ("date_violations", "orders", "date_violations", True),
+            ("lead_time_avg", "orders", "lead_avg", False),
+            ("lead_time_min", "orders", "lead_min", False),
+            ("lead_time_max", "orders", "lead_max", False),
+        ]),
+        _audit_rows(items, [("row_count", "order_items", "rows", False), ("bad_lines", "order_items", "bad_lines", True)]),
+        _audit_rows(products, [("row_count", "products", "rows", False), ("bad_prices", "products", "bad_prices", True)]),
+        _audit_rows(categories, [("row_count", "categories", "rows", False)]),
+        _audit_rows(customers, [("row_count", "customers", "rows", False)]),
+        keyed(reports.duplicate_keys(silver), "duplicate_keys", "table_name", "duplicate_count"),
+        keyed(reports.orphans(silver), "orphans", "relation", "orphan_count"),
     ])
