@@ -7,34 +7,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Positions per block in the two-level prefix sums of ``number_within_group``.
+DEFAULT_BLOCK = 65_536
+
 
 def number_within_group(
-    df: DataFrame, group: str, order_by: Sequence[str], out: str = "line_number"
+    df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number", block: int = DEFAULT_BLOCK
 ) -> tuple[DataFrame, DataFrame]:
-    """Number the rows of each non-null ``group`` 1..n in ``order_by`` order.
+    """Number the rows of each non-null ``group`` 1..n by an integer ``position``.
 
     Returns ``(numbered, ungrouped)``: rows with a group and their number, and
-    rows whose group is null with a null number. Keeping null-group rows out of
-    the window stops them from piling into one task, and leaves ``numbered``
-    hash-partitioned by ``group`` so a following join on it needs no new
-    shuffle of this side.
+    rows whose group is null with a null number. Rows sharing a group and a
+    position take consecutive numbers (identical copies are interchangeable;
+    differing rows are ordered by their content).
+
+    The numbering never gathers a group in one task, however large:
+
+    1. identical rows are collapsed to one row with a count (map-side);
+    2. a row's number is the count of rows before its position in the group,
+       found by prefix sums in two levels: over blocks of ``block`` positions
+       within the group, then over positions within a block, so no window
+       partition holds more than one block of positions;
+    3. collapsed rows are expanded back, each copy taking the next number.
     """
-    w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    numbered = df.filter(F.col(group).isNotNull()).withColumn(out, F.row_number().over(w).cast("int"))
-    ungrouped = df.filter(F.col(group).isNull()).withColumn(out, F.lit(None).cast("int"))
+    pos = position if isinstance(position, str) else position[0]
+    cols = list(df.columns)
+    others = [c for c in cols if c not in (group, pos)]
+    counted = df.where(F.col(group).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+
+    preceding = (Window.unboundedPreceding, -1)
+    per_pos = counted.groupBy(group, pos).agg(F.sum("_n").alias("_c")).withColumn(
+        "_block", F.floor(F.col(pos) / F.lit(block))
+    )
+    blocks = per_pos.groupBy(group, "_block").agg(F.sum("_c").alias("_bc"))
+    block_off = blocks.withColumn(
+        "_boff",
+        F.coalesce(F.sum("_bc").over(Window.partitionBy(group).orderBy("_block").rowsBetween(*preceding)), F.lit(0)),
+    ).select(group, "_block", "_boff")
+    pos_off = per_pos.withColumn(
+        "_poff",
+        F.coalesce(
+            F.sum("_c").over(Window.partitionBy(group, "_block").orderBy(pos).rowsBetween(*preceding)), F.lit(0)
+        ),
+    )
+    b = block_off.withColumnRenamed(group, "_g").withColumnRenamed("_block", "_b")
+    offsets = pos_off.join(b, (F.col(group) == F.col("_g")) & F.col("_block").eqNullSafe(F.col("_b"))).select(
+        F.col(group).alias("_g"), F.col(pos).alias("_p"), (F.col("_boff") + F.col("_poff")).alias("_off")
+    )
+    within_pos = Window.partitionBy(group, pos).orderBy(*[F.col(c).asc_nulls_first() for c in others])
+    rows = counted.withColumn("_roff", F.coalesce(F.sum("_n").over(within_pos.rowsBetween(*preceding)), F.lit(0)))
+    numbered = (
+        rows.join(offsets, (F.col(group) == F.col("_g")) & F.col(pos).eqNullSafe(F.col("_p")))
+        .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+        .withColumn(out, (F.col("_off") + F.col("_roff") + F.col("_i")).cast("int"))
+        .select(*cols, out)
+    )
+    ungrouped = df.where(F.col(group).isNull()).withColumn(out, F.lit(None).cast("int"))
     return numbered, ungrouped
 
 
 def number_all_within_group(
-    df: DataFrame, group: str, order_by: Sequence[str], spread: Sequence[str], out: str = "line_number"
+    df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number", block: int = DEFAULT_BLOCK
 ) -> DataFrame:
-    """Like ``number_within_group`` but in one pass over ``df``, keeping null-group rows.
-
-    Rows whose group is null get a null number; they are partitioned by the
-    ``spread`` columns instead, so they scatter across tasks rather than
-    forming one partition.
-    """
-    spread_key = F.concat_ws("\u0000", F.lit("\u0000"), *[F.col(c).cast("string") for c in spread])
-    part = F.coalesce(F.col(group), spread_key)
-    w = Window.partitionBy(part).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return df.withColumn(out, F.when(F.col(group).isNotNull(), F.row_number().over(w)).cast("int"))
+    """``number_within_group`` as one frame: numbered rows plus null-group rows with a null number."""
+    numbered, ungrouped = number_within_group(df, group, position, out, block)
+    return numbered.unionByName(ungrouped)

@@ -223,13 +223,14 @@ def order_status_transitions(silver: SilverLayer) -> DataFrame:
     Versions of one global order id are ordered by landing time; each change
     of the normalised status between consecutive versions counts once as
     (from_status, to_status). Statuses are catalog names where a label maps
-    to one, else the normalised label.
+    to one, else the normalised label. Repeated landings are collapsed before
+    the window, map-side.
     """
     _, name = alias_member(F.col("status"), ORDER_STATUSES)
     status = F.coalesce(name, normalize_text("status"))
     o = silver.orders.where(F.col("global_order_id").isNotNull()).select(
         "source_system", "global_order_id", "loaded_at", status.alias("to_status")
-    )
+    ).distinct()
     w = Window.partitionBy("global_order_id").orderBy("loaded_at", "to_status")
     changes = o.withColumn("from_status", F.lag("to_status").over(w)).where(
         F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status"))

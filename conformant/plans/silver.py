@@ -188,17 +188,14 @@ class SilverLayer:
 
     @cached_property
     def order_items_with_order_id(self) -> DataFrame:
-        """Silver lines whose order id is present, hash-partitioned by it (ready for the order join)."""
+        """Silver lines whose order id is present."""
         numbered, _ = number_within_group(self._unnumbered_items, "order_id", ["record_no"])
         return numbered.select(ORDER_ITEM_COLUMNS)
 
     @cached_property
     def order_items(self) -> DataFrame:
         """All Silver lines in one pass; lines without an order id have no number."""
-        numbered = number_all_within_group(
-            self._unnumbered_items, "order_id", ["record_no"], spread=["source_system", "record_no"]
-        )
-        return numbered.select(ORDER_ITEM_COLUMNS)
+        return number_all_within_group(self._unnumbered_items, "order_id", "record_no").select(ORDER_ITEM_COLUMNS)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
