@@ -7,21 +7,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Positions per block in the two-level prefix sums of ``number_within_group``.
+# Positions per block in the two-level prefix sums of ``number_hot_groups``.
 DEFAULT_BLOCK = 65_536
+# Groups with more rows than this are numbered by the two-level method.
+DEFAULT_HOT_ROWS = 1_000_000
 
 
 def number_within_group(
-    df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number", block: int = DEFAULT_BLOCK
+    df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number",
+    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK,
 ) -> tuple[DataFrame, DataFrame]:
-    """Number the rows of each non-null ``group`` 1..n by an integer ``position``.
+    """Number the rows of each non-null ``group`` 1..n by ``position``.
 
     Returns ``(numbered, ungrouped)``: rows with a group and their number, and
     rows whose group is null with a null number. Rows sharing a group and a
     position take consecutive numbers (identical copies are interchangeable;
     differing rows are ordered by their content).
 
-    The numbering never gathers a group in one task, however large:
+    Ordinary groups are numbered by one window partitioned by the group.
+    Groups holding more than ``hot_rows`` rows are found first by a partially
+    aggregated count; there are at most ``rows / hot_rows`` of them, so their
+    keys are collected as a list, and they are numbered by
+    ``number_hot_groups`` so that no task ever holds a whole hot group. With
+    no hot group the plan is the single window.
+    """
+    pos = position if isinstance(position, str) else position[0]
+    keyed = df.where(F.col(group).isNotNull())
+    hot = [
+        r[0] for r in keyed.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_rows).select(group).collect()
+    ]
+    others = [c for c in df.columns if c not in (group, pos)]
+    w = Window.partitionBy(group).orderBy(F.col(pos).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others])
+    ungrouped = df.where(F.col(group).isNull()).withColumn(out, F.lit(None).cast("int"))
+    if not hot:
+        return keyed.withColumn(out, F.row_number().over(w).cast("int")), ungrouped
+    is_hot = F.col(group).isin(hot)
+    ordinary = keyed.where(~is_hot).withColumn(out, F.row_number().over(w).cast("int"))
+    heavy, _ = number_hot_groups(keyed.where(is_hot), group, pos, out, block)
+    return ordinary.unionByName(heavy), ungrouped
+
+
+def number_hot_groups(
+    df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number", block: int = DEFAULT_BLOCK
+) -> tuple[DataFrame, DataFrame]:
+    """Number rows within groups by an integer ``position`` without gathering any group in one task.
+
+    Same result as ``number_within_group``; meant for groups too large for
+    one task:
 
     1. identical rows are collapsed to one row with a count (map-side);
     2. a row's number is the count of rows before its position in the group,
@@ -67,8 +100,9 @@ def number_within_group(
 
 
 def number_all_within_group(
-    df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number", block: int = DEFAULT_BLOCK
+    df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number",
+    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """``number_within_group`` as one frame: numbered rows plus null-group rows with a null number."""
-    numbered, ungrouped = number_within_group(df, group, position, out, block)
+    numbered, ungrouped = number_within_group(df, group, position, out, hot_rows, block)
     return numbered.unionByName(ungrouped)

@@ -2,7 +2,9 @@
 
 import random
 
-from conformant.operators.sequencing import number_all_within_group
+import pytest
+
+from conformant.operators.sequencing import number_all_within_group, number_hot_groups
 
 
 def brute_force(rows):
@@ -20,7 +22,8 @@ def brute_force(rows):
     return sorted(out, key=repr)
 
 
-def test_numbering_with_hot_groups_copies_and_small_blocks(spark):
+@pytest.mark.parametrize("hot_rows", [0, 10, 10**9])
+def test_numbering_with_hot_groups_copies_and_small_blocks(spark, hot_rows):
     rnd = random.Random(7)
     rows = []
     # One hot order holding most rows, with many copies of one line; small orders; null order ids.
@@ -32,5 +35,9 @@ def test_numbering_with_hot_groups_copies_and_small_blocks(spark):
             rows.append((f"o{g}", rnd.randint(0, 20), "x"))
     rows += [(None, 5, "n"), (None, 5, "n"), ("o1", None, "np")]
     df = spark.createDataFrame(rows, "g string, pos long, v string")
-    got = sorted((tuple(r) for r in number_all_within_group(df, "g", "pos", "n", block=7).collect()), key=repr)
+    numbered = number_all_within_group(df, "g", "pos", "n", hot_rows=hot_rows, block=7)
+    got = sorted((tuple(r) for r in numbered.collect()), key=repr)
     assert got == brute_force(rows)
+    heavy, ungrouped = number_hot_groups(df, "g", "pos", "n", block=7)
+    got_heavy = sorted((tuple(r) for r in heavy.unionByName(ungrouped).collect()), key=repr)
+    assert got_heavy == brute_force(rows)
