@@ -13,9 +13,19 @@ DEFAULT_BLOCK = 65_536
 DEFAULT_HOT_ROWS = 1_000_000
 
 
+def hot_groups(df: DataFrame, group: str, hot_rows: int = DEFAULT_HOT_ROWS) -> list:
+    """Non-null group values holding more than ``hot_rows`` rows (at most rows / hot_rows of them).
+
+    The count aggregates partially before its shuffle, so it stays cheap even
+    when one group holds most rows.
+    """
+    counts = df.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    return [r[0] for r in counts.where(F.col("_rows") > hot_rows).select(group).collect()]
+
+
 def number_within_group(
     df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number",
-    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK,
+    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK, hot: list | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Number the rows of each non-null ``group`` 1..n by ``position``.
 
@@ -29,14 +39,13 @@ def number_within_group(
     aggregated count; there are at most ``rows / hot_rows`` of them, so their
     keys are collected as a list, and they are numbered by
     ``number_hot_groups`` so that no task ever holds a whole hot group. With
-    no hot group the plan is the single window.
+    no hot group the plan is the single window. ``hot`` passes a list
+    already computed by ``hot_groups`` for the same rows.
     """
     pos = position if isinstance(position, str) else position[0]
     keyed = df.where(F.col(group).isNotNull())
-    hot = [
-        r[0] for r in keyed.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_rows).select(group).collect()
-    ]
+    if hot is None:
+        hot = hot_groups(df, group, hot_rows)
     others = [c for c in df.columns if c not in (group, pos)]
     w = Window.partitionBy(group).orderBy(F.col(pos).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others])
     ungrouped = df.where(F.col(group).isNull()).withColumn(out, F.lit(None).cast("int"))
@@ -101,8 +110,8 @@ def number_hot_groups(
 
 def number_all_within_group(
     df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number",
-    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK,
+    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK, hot: list | None = None,
 ) -> DataFrame:
     """``number_within_group`` as one frame: numbered rows plus null-group rows with a null number."""
-    numbered, ungrouped = number_within_group(df, group, position, out, hot_rows, block)
+    numbered, ungrouped = number_within_group(df, group, position, out, hot_rows, block, hot)
     return numbered.unionByName(ungrouped)

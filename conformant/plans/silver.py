@@ -17,7 +17,7 @@ from conformant.functions.keys import global_id
 from conformant.functions.money import convert_currency, parse_locale_price, round_cents
 from conformant.functions.text import NOT_DEFINED, normalize_country, normalize_text, strip_text
 from conformant.operators.harmonize import bind_columns, merge_side_by_side, union_sources
-from conformant.operators.sequencing import number_all_within_group, number_within_group
+from conformant.operators.sequencing import hot_groups, number_all_within_group, number_within_group
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.retail import ES, LANDING_COLUMNS, UK, ShopSpec
 from conformant.sources.catalogs import literal_map
@@ -186,16 +186,22 @@ class SilverLayer:
     def _unnumbered_items(self) -> DataFrame:
         return union_sources([order_items_frame(raw, shop) for shop, raw in self.feeds.each("order_items")])
 
+    @cached_property
+    def _hot_orders(self) -> list:
+        return hot_groups(self._unnumbered_items, "order_id")
+
     @cached_property
     def order_items_with_order_id(self) -> DataFrame:
         """Silver lines whose order id is present."""
-        numbered, _ = number_within_group(self._unnumbered_items, "order_id", ["record_no"])
+        numbered, _ = number_within_group(self._unnumbered_items, "order_id", "record_no", hot=self._hot_orders)
         return numbered.select(ORDER_ITEM_COLUMNS)
 
     @cached_property
     def order_items(self) -> DataFrame:
-        """All Silver lines in one pass; lines without an order id have no number."""
-        return number_all_within_group(self._unnumbered_items, "order_id", "record_no").select(ORDER_ITEM_COLUMNS)
+        """All Silver lines; lines without an order id have no number."""
+        return number_all_within_group(
+            self._unnumbered_items, "order_id", "record_no", hot=self._hot_orders
+        ).select(ORDER_ITEM_COLUMNS)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
