@@ -15,12 +15,12 @@ def write_table(
     """Write ``df`` as Parquet, replacing the table, and return {path, rows, cols}.
 
     The row count is observed during the write itself, so the table is not
-    read twice. Timestamps are stored as microseconds. Writes run in
-    parallel; nothing funnels through one task.
+    read twice. Zone-less timestamps are stored by Parquet as microseconds.
+    Writes run in parallel; nothing funnels through one task.
     """
     obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode).option("outputTimestampType", "TIMESTAMP_MICROS")
+    writer = observed.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
