@@ -231,3 +231,22 @@ def test_cohort_revenue_brute_force(spark):
         ("2024-04", 0): (1, 23.6), ("2024-04", 2): (1, 10.0),
         ("2024-01", 0): (1, 36.0), ("2024-03", 0): (1, 0.82),
     }
+
+
+@pytest.mark.parametrize("name", [
+    "silver_orders", "silver_customers", "late_arrivals", "ship_delay_warnings", "daily_sales_by_source",
+    "report_lead_time", "fact_order_item",
+])
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
+    from conformant.plans import queries
+
+    folder = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted((tuple(r) for r in getattr(queries, name)(spark, folder).collect()), key=repr)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = sorted((tuple(r) for r in getattr(queries, name)(spark, folder).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == ny
