@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from conformant.operators.sequencing import DEFAULT_HOT_ROWS, hot_groups, number_hot_groups
 from conformant.streaming.buckets import (
     BUCKET,
     DEFAULT_BUCKETS,
@@ -18,7 +19,43 @@ from conformant.streaming.buckets import (
 )
 
 
-def versions(df: DataFrame, key: str, order_col: str, attrs: Sequence[str]) -> DataFrame:
+def _epoch_micros(col: str):
+    """Zone-free microseconds since 1970-01-01 of a ``timestamp_ntz`` (an ordering key)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col))
+
+
+def _starts_by_window(at_instant: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Version starts with their end, using windows partitioned by the key."""
+    w = Window.partitionBy(key).orderBy(order_col)
+    starts = at_instant.withColumn("_prev", F.lag("_state").over(w)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("_state"))
+    )
+    return starts.withColumn("valid_to", F.lead(order_col).over(w)).drop("_prev")
+
+
+def _starts_by_rank(at_instant: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Version starts with their end for hot keys, without gathering a key in one task.
+
+    Instants are ranked per key by the skew-safe numbering; the previous
+    instant and the next version start are then found by equi-joins on
+    (key, rank +- 1), whose keys are unique, so a hot key spreads over tasks.
+    """
+    ranked, _ = number_hot_groups(at_instant.withColumn("_pos", _epoch_micros(order_col)), key, "_pos", "_rank")
+    prev = ranked.select(F.col(key).alias("_k"), (F.col("_rank") + 1).alias("_r"), F.col("_state").alias("_prev"))
+    with_prev = ranked.join(prev, (F.col(key) == F.col("_k")) & (F.col("_rank") == F.col("_r")), "left")
+    starts = with_prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_state"))).select(
+        key, order_col, "_state", "_pos"
+    )
+    numbered, _ = number_hot_groups(starts, key, "_pos", "_srank")
+    nxt = numbered.select(F.col(key).alias("_k"), (F.col("_srank") - 1).alias("_r"), F.col(order_col).alias("valid_to"))
+    return numbered.join(nxt, (F.col(key) == F.col("_k")) & (F.col("_srank") == F.col("_r")), "left").select(
+        key, order_col, "_state", "valid_to"
+    )
+
+
+def versions(
+    df: DataFrame, key: str, order_col: str, attrs: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Collapse runs of equal rows per key into versions with valid_from / valid_to / is_current.
 
     Rows are ordered per key by ``order_col``. A row whose attributes equal
@@ -27,17 +64,23 @@ def versions(df: DataFrame, key: str, order_col: str, attrs: Sequence[str]) -> D
     Differing rows that share one ``order_col`` value are resolved to a single
     state for that instant (the largest attribute tuple), so every version has
     a distinct ``valid_from`` and a non-empty interval.
+
+    Keys with more than ``hot_rows`` instants (found by a partially
+    aggregated count) are handled without per-key windows.
     """
     others = [a for a in attrs if a != key]
     at_instant = df.where(F.col(key).isNotNull()).groupBy(key, order_col).agg(
         F.max(F.struct(*others)).alias("_state")
     )
-    w = Window.partitionBy(key).orderBy(order_col)
-    starts = at_instant.withColumn("_prev", F.lag("_state").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("_state"))
-    )
-    out = starts.withColumn("valid_to", F.lead(order_col).over(w))
-    return out.select(
+    hot = hot_groups(at_instant, key, hot_rows)
+    if hot:
+        is_hot = F.col(key).isin(hot)
+        starts = _starts_by_window(at_instant.where(~is_hot), key, order_col).unionByName(
+            _starts_by_rank(at_instant.where(is_hot), key, order_col)
+        )
+    else:
+        starts = _starts_by_window(at_instant, key, order_col)
+    return starts.select(
         key, *[F.col(f"_state.{a}").alias(a) for a in others],
         F.col(order_col).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
     )

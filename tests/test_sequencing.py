@@ -41,3 +41,16 @@ def test_numbering_with_hot_groups_copies_and_small_blocks(spark, hot_rows):
     heavy, ungrouped = number_hot_groups(df, "g", "pos", "n", block=7)
     got_heavy = sorted((tuple(r) for r in heavy.unionByName(ungrouped).collect()), key=repr)
     assert got_heavy == brute_force(rows)
+
+
+def test_history_hot_path_equals_window_path(spark, data_dir):
+    from conformant.plans import queries
+    from conformant.streaming.history import versions
+
+    customers = queries.open_silver(spark, f"{data_dir}/odd").customers
+    attrs = [c for c in customers.columns if c != "loaded_at"]
+    plain = versions(customers, "global_customer_id", "loaded_at", attrs)
+    split = versions(customers, "global_customer_id", "loaded_at", attrs, hot_rows=1)
+    rows = sorted((tuple(r) for r in plain.collect()), key=repr)
+    assert rows == sorted((tuple(r) for r in split.collect()), key=repr)
+    assert any(not r[-1] for r in rows)  # some customers do change
