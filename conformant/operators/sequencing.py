@@ -16,9 +16,13 @@ DEFAULT_HOT_ROWS = 1_000_000
 def hot_groups(df: DataFrame, group: str, hot_rows: int = DEFAULT_HOT_ROWS) -> list:
     """Non-null group values holding more than ``hot_rows`` rows (at most rows / hot_rows of them).
 
-    The count aggregates partially before its shuffle, so it stays cheap even
+    When the whole input has no more than ``hot_rows`` rows no group can be
+    hot, which a limited count proves without grouping. Otherwise the count
+    per group aggregates partially before its shuffle, so it stays cheap even
     when one group holds most rows.
     """
+    if df.limit(hot_rows + 1).count() <= hot_rows:
+        return []
     counts = df.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
     return [r[0] for r in counts.where(F.col("_rows") > hot_rows).select(group).collect()]
 
