@@ -37,10 +37,6 @@ def unique_violations(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def null_violations(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNull())
-
-
 @dataclass(frozen=True)
 class RuleCheck:
     """One rule over one scope.
