@@ -220,22 +220,27 @@ def approx_lead_time_quantiles(silver: SilverLayer, accuracy: int = 10_000) -> D
 def order_status_transitions(silver: SilverLayer) -> DataFrame:
     """How orders move between statuses across their landed versions, per shop.
 
-    Versions of one global order id are ordered by landing time; each change
-    of the normalised status between consecutive versions counts once as
-    (from_status, to_status). Statuses are catalog names where a label maps
-    to one, else the normalised label. Repeated landings are collapsed before
-    the window, map-side.
+    Statuses are catalog names where a label maps to one, else the
+    normalised label. The landed versions of each global order id form a
+    status history (as customer history does; same-instant landings resolve
+    to one status), and each version is paired with the one it replaced by
+    an equi-join on (order, start = previous end), so no order is gathered in
+    one task. Each change counts once as (from_status, to_status).
     """
+    from conformant.streaming.history import versions
+
     _, name = alias_member(F.col("status"), ORDER_STATUSES)
-    status = F.coalesce(name, normalize_text("status"))
-    o = silver.orders.where(F.col("global_order_id").isNotNull()).select(
-        "source_system", "global_order_id", "loaded_at", status.alias("to_status")
-    ).distinct()
-    w = Window.partitionBy("global_order_id").orderBy("loaded_at", "to_status")
-    changes = o.withColumn("from_status", F.lag("to_status").over(w)).where(
-        F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status"))
+    o = silver.orders.select(
+        "global_order_id", "source_system", "loaded_at", F.coalesce(name, normalize_text("status")).alias("status")
+    )
+    spans = versions(o, "global_order_id", "loaded_at", ["global_order_id", "source_system", "status"])
+    prev = spans.select(
+        F.col("global_order_id").alias("_order"), F.col("valid_to").alias("_end"), F.col("status").alias("from_status")
+    )
+    changes = spans.join(
+        prev, (F.col("global_order_id") == F.col("_order")) & (F.col("valid_from") == F.col("_end")), "inner"
     )
-    return changes.groupBy("source_system", "from_status", "to_status").agg(
+    return changes.groupBy("source_system", "from_status", F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("n_changes"), F.count_distinct("global_order_id").alias("n_orders")
     )
 
