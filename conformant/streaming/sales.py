@@ -12,6 +12,7 @@ from conformant.functions.money import cents
 from conformant.operators.sequencing import number_within_group
 from conformant.plans.gold import fact_lines, order_keys
 from conformant.plans.silver import ORDER_COLUMNS, ORDER_ITEM_COLUMNS
+from conformant.sources.sinks import path_exists
 from conformant.streaming.buckets import (
     BATCH,
     BUCKET,
@@ -159,47 +160,45 @@ class CurrentFactMaintainer(_LoggedOrdersAndLines):
         if not buckets:
             return
         staged_path = f"{self.staging}/batch={batch_id}"
+        index_path = f"{self.root}/order_months"
 
         def rewrite() -> DataFrame:
             orders, lines = self.logged(spark, buckets)
-            if orders is None or lines is None:
-                fresh = None
-            else:
-                fresh = self._fresh_rows(orders, lines)
-            from conformant.sources.sinks import path_exists
-
-            existing = spark.read.parquet(self.table) if path_exists(spark, self.table) else None
-            parts = []
-            months = []
+            fresh = None if orders is None or lines is None else self._fresh_rows(orders, lines)
+            # Months the touched orders occupy now, and occupied before (from the order-month index,
+            # read for the touched buckets only).
+            months = set()
             if fresh is not None:
-                months.append(fresh.select(ORDER_MONTH))
-            if existing is not None:
-                months.append(existing.where(F.col(BUCKET).isin(buckets)).select(ORDER_MONTH))
+                months |= {r[0] for r in fresh.select(ORDER_MONTH).distinct().collect()}
+            before = read_buckets(spark, index_path, buckets)
+            if before is not None:
+                months |= {r[0] for r in before.select(ORDER_MONTH).distinct().collect()}
             if not months:
                 return spark.createDataFrame([], "x int")
-            touched_months = months[0]
-            for m in months[1:]:
-                touched_months = touched_months.unionByName(m)
-            touched_months = touched_months.distinct()
-            if existing is not None:
-                kept = existing.join(touched_months, existing[ORDER_MONTH].eqNullSafe(touched_months[ORDER_MONTH]), "left_semi")
-                parts.append(kept.where(~F.col(BUCKET).isin(buckets) & F.col("global_order_id").isNotNull()))
+            in_months = F.col(ORDER_MONTH).isin([m for m in months if m is not None])
+            if None in months:
+                in_months = in_months | F.col(ORDER_MONTH).isNull()
+            parts = []
+            if path_exists(spark, self.table):
+                existing = spark.read.parquet(self.table).where(in_months)
+                parts.append(existing.where(~F.col(BUCKET).isin(buckets) & F.col("global_order_id").isNotNull()))
             if fresh is not None:
-                parts.append(fresh.select(*(existing.columns if existing is not None else fresh.columns)))
+                parts.append(fresh)
             rows = parts[0]
             for p in parts[1:]:
                 rows = rows.unionByName(p)
-            present = rows.select(ORDER_MONTH).distinct()
-            empty = touched_months.join(present, touched_months[ORDER_MONTH].eqNullSafe(present[ORDER_MONTH]), "left_anti")
-            placeholders = empty.select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != ORDER_MONTH else F.col(ORDER_MONTH)
-                  for f in rows.schema.fields]
-            )
-            return rows.unionByName(placeholders)
+            present = {r[0] for r in rows.select(ORDER_MONTH).distinct().collect()}
+            empty = [(m,) for m in months if m not in present]
+            if empty:
+                marks = spark.createDataFrame(empty, f"{ORDER_MONTH} string")
+                rows = rows.unionByName(marks, allowMissingColumns=True)
+            return rows
 
         staged, created = stage_once(spark, staged_path, rewrite)
         if ORDER_MONTH in staged.columns:
             overwrite_partitions(staged, self.table, (ORDER_MONTH,))
+            index = staged.where(F.col(BUCKET).isin(buckets)).select("global_order_id", ORDER_MONTH, BUCKET).distinct()
+            overwrite_partitions(index, index_path)
         if created:
             remove_path(spark, staged_path)
 
