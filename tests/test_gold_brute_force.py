@@ -75,3 +75,53 @@ def test_dimension_keys_cover_the_silver_keys(gold):
         "postal_code", "address", "registration_date", "deactivation_date", "activation_date",
     ).collect()
     assert all(tuple(r) in silver_rows for r in dim_rows)
+
+
+def test_sales_by_category_month_matches_python(gold):
+    from conformant.plans import analytics
+
+    silver = gold.silver
+    attrs = ["category_code_es", "product_name_es", "supplier_es", "unit_price_es",
+             "category_code_uk", "product_name_uk", "supplier_uk", "unit_price_uk"]
+
+    def order_key(row):
+        return tuple((row[a] is not None, row[a] if row[a] is not None else 0) for a in attrs)
+
+    kept = {}
+    for r in silver.products.collect():
+        code = r["product_code"]
+        if code is not None and (code not in kept or order_key(r) < order_key(kept[code])):
+            kept[code] = r
+    names = {}
+    for r in silver.categories.collect():
+        c = r["category_code"]
+        if c is not None and (c not in names or (r["category_name_es"], r["category_name_uk"]) < names[c]):
+            names[c] = (r["category_name_es"], r["category_name_uk"])
+    orders = {}
+    for o in silver.orders.collect():
+        orders.setdefault(o["global_order_id"], []).append(o)
+    expected = {}
+    for line in silver.order_items.collect():
+        for o in orders.get(line["order_id"], []) if line["order_id"] is not None else []:
+            key = date_key(o["order_date"])
+            year, month = (key // 10000, key // 100 % 100) if key else (None, None)
+            p = kept.get(line["product_code"])
+            code = None
+            if p is not None:
+                code = p["category_code_es"] if p["category_code_es"] != "not_defined" else p["category_code_uk"]
+                code = None if code == "not_defined" else code
+            group = (year, month, code)
+            n, total = expected.get(group, (0, None))
+            a = amount(line["quantity"], line["unit_price_eur"])
+            if a is not None:
+                total = (total or Decimal(0)) + Decimal(repr(a))
+            expected[group] = (n + 1, total)
+    got = {
+        (r["order_year"], r["order_month"], r["category_code"]): (r["n_lines"], r["gross_amount_eur"], r["category_name_es"])
+        for r in analytics.sales_by_category_month(gold).collect()
+    }
+    assert set(got) == set(expected)
+    for group, (n, total) in expected.items():
+        assert got[group][0] == n
+        assert got[group][1] == (float(total) if total is not None else None)
+        assert got[group][2] == (names[group[2]][0] if group[2] in names else None)
