@@ -125,3 +125,15 @@ def test_sales_by_category_month_matches_python(gold):
         assert got[group][0] == n
         assert got[group][1] == (float(total) if total is not None else None)
         assert got[group][2] == (names[group[2]][0] if group[2] in names else None)
+
+
+def test_customer_enriched_matches_python(gold):
+    geo = {(r["country"], r["region"], r["city"]): r["geo_sk"] for r in gold.dim_geo.collect()}
+    for r in gold.customer_enriched.collect():
+        assert r["date_sk_registration"] == date_key(r["registration_date"])
+        assert r["date_sk_activation"] == date_key(r["activation_date"])
+        assert r["date_sk_deactivation"] == date_key(r["deactivation_date"])
+        parts = (r["country"], r["region"], r["city"])
+        want = geo.get(parts) if None not in parts else None
+        assert r["geo_sk"] == want
+    assert gold.customer_enriched.count() == gold.dim_customer.count()
