@@ -266,3 +266,45 @@ def customer_cohort_revenue(silver: SilverLayer) -> DataFrame:
         F.count_distinct("global_customer_id").alias("active_customers"),
         F.sum("order_total").cast("double").alias("revenue_eur"),
     )
+
+
+def product_price_drift(silver: SilverLayer) -> DataFrame:
+    """Charged euro prices against the shop's list price, per shop, product and order month.
+
+    The list price is the shop's own price in the product list (ES in euros;
+    UK in pounds converted and rounded to cents as lines are). Lines join
+    their orders for the order month; products keep one list row per code (as
+    the product dimension does) and are broadcast only under a checked size.
+    drift_ratio is the mean charged price over the list price, minus one.
+    """
+    from conformant.functions.money import convert_currency, round_cents
+    from conformant.operators.dimensions import one_row_per_key
+    from conformant.plans.gold import DIM_PRODUCT_COLUMNS
+
+    products = one_row_per_key(
+        silver.products.where(F.col("product_code").isNotNull()), "product_code",
+        [c for c in DIM_PRODUCT_COLUMNS if c != "product_code"],
+    ).select(
+        "product_code",
+        F.col("unit_price_es").alias("_list_es"),
+        round_cents(convert_currency("unit_price_uk", "GBP")).alias("_list_uk"),
+    )
+    orders = silver.orders.select(
+        "global_order_id", F.date_format("order_date", "yyyy-MM").alias("order_month")
+    ).distinct()
+    lines = silver.order_items_with_order_id.select("order_id", "source_system", "product_code", "unit_price_eur")
+    joined = lines.join(orders, lines["order_id"] == orders["global_order_id"], "inner").join(
+        bounded_broadcast(products), "product_code", "inner"
+    )
+    list_price = F.when(F.col("source_system") == "ES", F.col("_list_es")).otherwise(F.col("_list_uk"))
+    grouped = joined.groupBy("source_system", "product_code", "order_month").agg(
+        F.first(list_price, ignorenulls=True).alias("list_price_eur"),
+        F.count("unit_price_eur").alias("n_lines"),
+        (F.sum(cents("unit_price_eur")) / F.count("unit_price_eur")).cast("double").alias("avg_charged_eur"),
+        F.min("unit_price_eur").alias("min_charged_eur"),
+        F.max("unit_price_eur").alias("max_charged_eur"),
+    )
+    return grouped.withColumn(
+        "drift_ratio",
+        F.when(F.col("list_price_eur") > 0, F.col("avg_charged_eur") / F.col("list_price_eur") - 1),
+    )

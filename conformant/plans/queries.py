@@ -262,6 +262,10 @@ def customer_cohort_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.customer_cohort_revenue(open_silver(spark, feed_dir))
 
 
+def product_price_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.product_price_drift(open_silver(spark, feed_dir))
+
+
 # Batch jobs
 
 

@@ -250,3 +250,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == ny
+
+
+def test_price_drift_against_list_price(spark):
+    rows = clean_rows()
+    rows[("order_items", "ES")].append((10, "P00001", 1, "12,00", False, 9, T0))
+    got = {(r["source_system"], r["product_code"], r["order_month"]): r
+           for r in analytics.product_price_drift(silver_of(spark, rows)).collect()}
+    es = got[("ES", "P00001", "2024-04")]
+    assert es["list_price_eur"] == 1234.5 and es["n_lines"] == 2
+    assert es["avg_charged_eur"] == (10.05 + 12.00) / 2 and es["min_charged_eur"] == 10.05
+    assert es["drift_ratio"] == pytest.approx(11.025 / 1234.5 - 1)
+    uk = got[("UK", "P00001", "2024-03")]
+    assert uk["list_price_eur"] == 1234.52  # 1,073.50 GBP x 1.15 is 1234.52499... as a double
+    assert ("ES", "P00002", "2024-04") in got and ("UK", "P00003", "2024-03") in got
