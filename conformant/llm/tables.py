@@ -1,0 +1,19 @@
+"""Intermediate tables: written once to the shared work folder, then read by later steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from conformant.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` written under ``spark.checkpoint.dir`` and read back.
+
+    This cuts the lineage, so that a lost executor costs no recomputation of earlier steps,
+    and fixes the rows for every later read.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/rows"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
