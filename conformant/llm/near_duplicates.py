@@ -4,10 +4,9 @@ Each text becomes the set of its word shingles. Texts with equal sets are one no
 universal hash functions give each node a signature of minima; nodes that agree on a whole band of minima are
 candidates. A candidate pair whose signatures agree often enough is confirmed on the full sets.
 
-A bucket of one band may hold very many nodes, so its pairs are never listed outright. First every node is
-compared with one leader of its bucket, which joins most of a group of near copies. Only nodes of one bucket that are
-still in different components can add anything: they go on against other leaders until few such pairs are
-left, and those are all compared.
+Candidates that hang together form a neighbourhood, and each document is in one at most. A neighbourhood may hold very many near
+copies, so its pairs are never listed: it is cut into blocks of bounded size, each pair of blocks is compared in
+one task, and of the links found there only as many go on as it takes to hold their ends together.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from conformant.llm.components import connected_components
 from conformant.llm.tables import stored
 
 BANDS, BAND_ROWS = 32, 6
-LEADER_ROUNDS = 12
+BLOCK_NODES = 1000
+COUNTED_SHINGLES = 8192
 #: A true link's signatures agree on fewer minima than its similarity less this with a chance below one in a million.
 SIGNATURE_SLACK = 0.14
 
@@ -90,36 +90,51 @@ def _sets(size: int):
     return sets
 
 
-def _alike(least: float):
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("signature_a", "signature_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
-
-    return alike
-
-
-def _confirm(share: int, of: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
-                both = np.sort(np.concatenate([a := unpack_sorted(x.as_py()), b := unpack_sorted(y.as_py())]))
-                common = int((both[1:] == both[:-1]).sum())
-                linked.append(of * common >= share * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return confirm
-
-
-def _both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    for end in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
-    return pairs
-
-
-def _pairs(left: str, right: str) -> list:
-    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+def _near(signatures: np.ndarray, blocks: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs agree on at least so large a part of their minima; in a pair of blocks, only pairs across."""
+    near = np.array([(signatures == x).mean(axis=1) >= least for x in signatures])
+    np.fill_diagonal(near, False)
+    return near & (blocks[:, None] != blocks) if blocks.min() != blocks.max() else near
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each pair of sets has in common."""
+    shingles, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    column, row = (np.cumsum(shared) - 1)[places], np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(column[shared[places]], kind="stable")
+    column, row = column[shared[places]][order], row[shared[places]][order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), COUNTED_SHINGLES):
+        a, b = np.searchsorted(column, [start, start + COUNTED_SHINGLES])
+        holds = np.zeros((len(sets), COUNTED_SHINGLES), np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _compare(share: int, of: int):
+    none = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+
+    def compare(table: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(table.num_rows, -1)
+        near = _near(signatures, table.column("block").to_numpy(), share / of - SIGNATURE_SLACK)
+        some = np.flatnonzero(near.any(axis=1))
+        if not len(some):
+            return none
+        near = near[np.ix_(some, some)]
+        sets = [unpack_sorted(x.as_py()) for x in table.column("shingles").take(pa.array(some))]
+        common, sizes = _common(sets).astype(np.int64), np.array([len(x) for x in sets])
+        linked = near & (of * common >= share * (sizes[:, None] + sizes - common))
+        np.fill_diagonal(linked, True)
+        least = np.arange(len(some))
+        while (lower := np.where(linked, least, len(some)).min(axis=1)).tolist() != least.tolist():
+            least = lower
+        nodes = table.column("node").to_numpy()[some]
+        moved = least != np.arange(len(some))
+        return pa.table({"a": nodes[moved], "b": nodes[least[moved]]})
+
+    return compare
 
 
 def near_duplicates(docs: DataFrame, share: int = 4, of: int = 5, shingle_words: int = 5) -> DataFrame:
@@ -144,34 +159,15 @@ def near_duplicates(docs: DataFrame, share: int = 4, of: int = 5, shingle_words:
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last")
-    members = stored(banded.join(crowded.select("band"), "band"), "bands")
-    wanted = members.select("node").distinct()
-    sets = stored(docs.join(wanted, F.col("doc_id") == F.col("node")).select("node", "text").mapInArrow(_sets(shingle_words), "node long, shingles binary"), "shingles")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        near = _both_ends(pairs, nodes, "signature").mapInArrow(_alike(share / of - SIGNATURE_SLACK), "a long, b long")
-        return _both_ends(near, sets, "shingles").mapInArrow(_confirm(share, of), "a long, b long")
-
-    links = None
-    labels = members.select("node", F.col("node").alias("component")).distinct()
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = stored(members.join(labels, "node"), "placed")
-        sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        rows, open_pairs = sizes.filter("n * n > within").agg(F.sum("n"), F.sum((F.col("n").cast("double") * F.col("n") - F.col("within")) / 2)).first()
-        if not open_pairs:
-            break
-        last = turn == LEADER_ROUNDS or open_pairs <= 4 * rows
-        if last:
-            other = placed.toDF(*[{"node": "other", "component": "other_component"}.get(c, c) for c in placed.columns])
-            pairs = placed.join(other, "band").filter("node < other and component != other_component").select(*_pairs("node", "other"))
-        else:
-            leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("leader"), F.col("component").alias("led")))
-            pairs = placed.join(placed.groupBy("band").agg(leader.alias("l")).select("band", "l.leader", "l.led"), "band").filter("component != led").select(*_pairs("node", "leader"))
-        found = stored(linked(pairs.distinct()), "links")
-        links = found if links is None else links.union(found)
-        labels = wanted.join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-        if last:
-            break
+    around = connected_components(banded.join(crowded, "band").select("node", "first")).withColumnRenamed("component", "around")
+    blocks = around.groupBy("around").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
+    placed = stored(around.join(blocks, "around").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "neighbourhoods")
+    own = docs.join(placed, F.col("doc_id") == F.col("node")).select("node", "text").mapInArrow(_sets(shingle_words), "node long, shingles binary")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = placed.withColumn("other", other).select("node", "around", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    full = own.join(nodes.select("node", "signature"), "node").join(met, "node")
+    links = full.groupBy("around", "low", "high").applyInArrow(_compare(share, of), "a long, b long")
+    labels = connected_components(links)
 
     ids = signed.filter("doc_id is not null and set_a is not null").join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"])
     labelled = ids.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
