@@ -175,7 +175,7 @@ def find_personal_data(docs: DataFrame, generalise: float = 0.6, remove: float =
     return found.join(more, "row", "left").select("doc_id", spans.alias("spans"))
 
 
-def spans_text(spans: Column) -> Column:
+def spans_text(spans: Column | str) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*map(F.lit, KINDS))
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])))
