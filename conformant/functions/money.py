@@ -14,7 +14,7 @@ EUR_RATES: Mapping[str, float] = {"EUR": 1.0, "GBP": 1.15}
 
 # A plain decimal number once thousands marks are gone: optional sign, ASCII
 # digits, optional fraction, at least one digit.
-PLAIN_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_locale_price(col: Column | str, decimal_comma: bool) -> Column:

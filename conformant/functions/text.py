@@ -48,11 +48,3 @@ def matches_exactly(col: Column | str, pattern: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c.rlike("^(?:" + pattern + r")\z"), F.lit(False))
-
-
-def fill_missing_text(df, marker: str = NOT_DEFINED, columns=None):
-    """Replace nulls with ``marker`` in string columns only (numbers stay null)."""
-    string_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    if columns is not None:
-        string_cols = [c for c in string_cols if c in set(columns)]
-    return df.fillna(marker, subset=string_cols) if string_cols else df

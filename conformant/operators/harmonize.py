@@ -35,11 +35,6 @@ def bind_columns(
     return df.select(cols)
 
 
-def tag_source(df: DataFrame, source: str, name: str = "source_system") -> DataFrame:
-    """Add a constant source tag column."""
-    return df.withColumn(name, F.lit(source))
-
-
 def union_sources(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates; absent columns become null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

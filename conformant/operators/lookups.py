@@ -7,25 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
-
-    The bound is checked with a limited count (one small job over the lookup
-    side). Beyond it the frame is returned unchanged and Spark plans a shuffle
-    join, where adaptive execution splits skewed keys.
-    """
-    if max_rows <= 0:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def flag_known(
-    df: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str = "_known", max_rows: int = 0
+    df: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str = "_known"
 ) -> DataFrame:
     """Left lookup adding a boolean ``flag``: true when ``on`` appears in ``keys``.
 
@@ -37,8 +21,6 @@ def flag_known(
     for c in cols:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
     distinct = keys.select(cols).where(cond).distinct().withColumn(flag, F.lit(True))
-    if max_rows:
-        distinct = bounded_broadcast(distinct, max_rows)
     joined = df.join(distinct, cols, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -49,6 +31,11 @@ def key_if_known(key: Column, known: Column, surrogate: Column) -> Column:
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Child rows whose key is null or matches no parent key (anti-join)."""
+    """Child rows whose key is null or matches no parent key.
+
+    Rows without a key need no lookup; keeping them out of the join keeps them out of one task.
+    """
     parents = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    return child.join(parents.distinct(), F.col(child_key) == F.col("_parent_key"), "left_anti")
+    keyed = child.where(F.col(child_key).isNotNull())
+    unmatched = keyed.join(parents.distinct(), F.col(child_key) == F.col("_parent_key"), "left_anti")
+    return unmatched.unionByName(child.where(F.col(child_key).isNull()))

@@ -13,23 +13,26 @@ DEFAULT_BLOCK = 65_536
 DEFAULT_HOT_ROWS = 1_000_000
 
 
-def hot_groups(df: DataFrame, group: str, hot_rows: int = DEFAULT_HOT_ROWS) -> list:
-    """Non-null group values holding more than ``hot_rows`` rows (at most rows / hot_rows of them).
+def hot_groups(df: DataFrame, group: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Non-null group values with more than ``hot_rows`` rows, as one column ``_hot``.
 
-    When the whole input has no more than ``hot_rows`` rows no group can be
-    hot, which a limited count proves without grouping. Otherwise the count
-    per group aggregates partially before its shuffle, so it stays cheap even
-    when one group holds most rows.
+    The count aggregates partially before its shuffle, so it stays cheap even when one group holds most rows.
     """
-    if df.limit(hot_rows + 1).count() <= hot_rows:
-        return []
-    counts = df.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-    return [r[0] for r in counts.where(F.col("_rows") > hot_rows).select(group).collect()]
+    counts = df.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > hot_rows).select("_hot")
+
+
+def split_hot(df: DataFrame, group: str, hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary groups, and rows of hot ones. Rows without a group are in neither."""
+    keyed = df.where(F.col(group).isNotNull())
+    hot = hot_groups(df, group, hot_rows)
+    same = F.col(group) == F.col("_hot")
+    return keyed.join(hot, same, "left_anti"), keyed.join(hot, same, "left_semi")
 
 
 def number_within_group(
     df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number",
-    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK, hot: list | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK,
 ) -> tuple[DataFrame, DataFrame]:
     """Number the rows of each non-null ``group`` 1..n by ``position``.
 
@@ -39,26 +42,16 @@ def number_within_group(
     differing rows are ordered by their content).
 
     Ordinary groups are numbered by one window partitioned by the group.
-    Groups holding more than ``hot_rows`` rows are found first by a partially
-    aggregated count; there are at most ``rows / hot_rows`` of them, so their
-    keys are collected as a list, and they are numbered by
-    ``number_hot_groups`` so that no task ever holds a whole hot group. With
-    no hot group the plan is the single window. ``hot`` passes a list
-    already computed by ``hot_groups`` for the same rows.
+    Groups of more than ``hot_rows`` rows go through ``number_hot_groups``, so
+    that no task ever holds a whole one. Nothing runs before the result is used.
     """
     pos = position if isinstance(position, str) else position[0]
-    keyed = df.where(F.col(group).isNotNull())
-    if hot is None:
-        hot = hot_groups(df, group, hot_rows)
     others = [c for c in df.columns if c not in (group, pos)]
     w = Window.partitionBy(group).orderBy(F.col(pos).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others])
+    ordinary, heavy = split_hot(df, group, hot_rows)
+    numbered, _ = number_hot_groups(heavy, group, pos, out, block)
     ungrouped = df.where(F.col(group).isNull()).withColumn(out, F.lit(None).cast("int"))
-    if not hot:
-        return keyed.withColumn(out, F.row_number().over(w).cast("int")), ungrouped
-    is_hot = F.col(group).isin(hot)
-    ordinary = keyed.where(~is_hot).withColumn(out, F.row_number().over(w).cast("int"))
-    heavy, _ = number_hot_groups(keyed.where(is_hot), group, pos, out, block)
-    return ordinary.unionByName(heavy), ungrouped
+    return ordinary.withColumn(out, F.row_number().over(w).cast("int")).unionByName(numbered), ungrouped
 
 
 def number_hot_groups(
@@ -114,8 +107,8 @@ def number_hot_groups(
 
 def number_all_within_group(
     df: DataFrame, group: str, position: str | Sequence[str], out: str = "line_number",
-    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK, hot: list | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS, block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """``number_within_group`` as one frame: numbered rows plus null-group rows with a null number."""
-    numbered, ungrouped = number_within_group(df, group, position, out, hot_rows, block, hot)
+    numbered, ungrouped = number_within_group(df, group, position, out, hot_rows, block)
     return numbered.unionByName(ungrouped)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from conformant.functions.dates import whole_days_elapsed
 from conformant.functions.money import cents, exact_sum, line_amount
 from conformant.functions.text import NOT_DEFINED
-from conformant.operators.lookups import bounded_broadcast, flag_known
+from conformant.operators.lookups import flag_known
 from conformant.plans.gold import GoldLayer
 from conformant.operators.dimensions import alias_member
 from conformant.functions.text import normalize_text
 from conformant.plans.reports import lead_days, order_totals
 from conformant.plans.retail import ORDER_STATUSES, SHIPPING_METHODS
 from conformant.plans.silver import SilverLayer
+from conformant.operators.dimensions import latest_rows
 
 # Lag, in whole days, above which a landing counts as late.
 LATE_LANDING_DAYS = 30
@@ -29,10 +30,10 @@ def _year_month_of_key(key: str):
 
 def top_products_by_revenue(gold: GoldLayer, top_n: int = 10) -> DataFrame:
     """The ``top_n`` products per shop by euro revenue in the fact."""
-    per_product = gold.fact_order_item.where(F.col("product_sk").isNotNull()).groupBy(
+    per_product = gold.sales_lines().where(F.col("product_sk").isNotNull()).groupBy(
         "source_system", "product_sk"
     ).agg(exact_sum("amount_eur").alias("revenue_eur"), F.count(F.lit(1)).alias("n_lines"))
-    products = bounded_broadcast(gold.dim_product.select("product_sk", "product_code"))
+    products = gold.dim_product.select("product_sk", "product_code")
     named = per_product.join(products, "product_sk", "inner")
     w = Window.partitionBy("source_system").orderBy(
         F.col("revenue_eur").desc_nulls_last(), F.col("product_code").asc()
@@ -47,7 +48,7 @@ def customer_order_summary(silver: SilverLayer) -> DataFrame:
     per_pair = orders.groupBy("global_customer_id", "global_order_id").agg(
         F.min("order_date").alias("_first"), F.max("order_date").alias("_last")
     )
-    lines = silver.order_items_with_order_id.groupBy("order_id").agg(
+    lines = silver.lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(cents(line_amount("quantity", "unit_price_eur"))).alias("_amount"),
     )
@@ -89,7 +90,7 @@ def sla_breaches_by_method(silver: SilverLayer) -> DataFrame:
 
 def return_rate_by_source_month(gold: GoldLayer) -> DataFrame:
     """Share of lines returned and returned euro value per shop and order month."""
-    fact = gold.fact_with("returned", "order_date")
+    fact = gold.sales_lines("returned", "order_date")
     grouped = fact.groupBy(
         "source_system",
         F.year("order_date").cast("int").alias("order_year"),
@@ -110,19 +111,19 @@ def return_rate_by_source_month(gold: GoldLayer) -> DataFrame:
 
 def sales_by_category_month(gold: GoldLayer) -> DataFrame:
     """Euro sales and line counts per product category and calendar month of order."""
-    products = bounded_broadcast(gold.dim_product.select(
+    products = (gold.dim_product.select(
         "product_sk",
         F.when(F.col("category_code_es") != NOT_DEFINED, F.col("category_code_es"))
         .otherwise(F.col("category_code_uk")).alias("_code"),
     ))
-    fact = gold.fact_order_item.join(products, "product_sk", "left")
+    fact = gold.sales_lines().join(products, "product_sk", "left")
     fact = fact.withColumn(
         "category_code", F.when(F.col("_code") != NOT_DEFINED, F.col("_code"))
     )
     grouped = fact.groupBy(*_year_month_of_key("date_sk_order"), "category_code").agg(
         F.count(F.lit(1)).alias("n_lines"), exact_sum("amount_eur").alias("gross_amount_eur")
     )
-    names = bounded_broadcast(gold.dim_category.select("category_code", "category_name_es"))
+    names = gold.dim_category.select("category_code", "category_name_es")
     return grouped.join(names, "category_code", "left").select(
         "order_year", "order_month", "category_code", "category_name_es", "n_lines", "gross_amount_eur"
     )
@@ -130,7 +131,7 @@ def sales_by_category_month(gold: GoldLayer) -> DataFrame:
 
 def daily_sales_by_source(gold: GoldLayer) -> DataFrame:
     """Daily orders, lines and euro sales per shop, with calendar attributes."""
-    grouped = gold.fact_order_item.groupBy("source_system", "date_sk_order").agg(
+    grouped = gold.sales_lines().groupBy("source_system", "date_sk_order").agg(
         F.count_distinct("global_order_id").alias("n_orders"),
         F.count(F.lit(1)).alias("n_lines"),
         exact_sum("amount_eur").alias("gross_amount_eur"),
@@ -143,7 +144,7 @@ def daily_sales_by_source(gold: GoldLayer) -> DataFrame:
 
 def payment_mix_by_source(gold: GoldLayer) -> DataFrame:
     """Orders and euro sales per shop and payment type; unmapped labels form one group."""
-    fact = gold.fact_order_item
+    fact = gold.sales_lines()
     grouped = fact.groupBy("source_system", "payment_type_sk").agg(
         F.count_distinct("global_order_id").alias("n_orders"), exact_sum("amount_eur").alias("gross_amount_eur")
     )
@@ -248,12 +249,14 @@ def order_status_transitions(silver: SilverLayer) -> DataFrame:
 def customer_cohort_revenue(silver: SilverLayer) -> DataFrame:
     """Euro revenue by first-order month (cohort) and months since that first order.
 
-    A customer's cohort is the month of their earliest order date. Each order
+    An order that landed more than once counts once, by its latest version. A
+    customer's cohort is the month of their earliest order date. Each order
     contributes its exact line total to the month offset between its order
     date and the cohort month; active_customers counts distinct customers
     ordering at that offset.
     """
-    orders = silver.orders.where(F.col("global_customer_id").isNotNull() & F.col("order_date").isNotNull())
+    latest = latest_rows(silver.orders, "global_order_id", "loaded_at")
+    orders = latest.where(F.col("global_customer_id").isNotNull() & F.col("order_date").isNotNull())
     month = F.trunc(F.to_date("order_date"), "month")
     firsts = orders.groupBy("global_customer_id").agg(F.min(month).alias("cohort_month"))
     totals = order_totals(silver)
@@ -273,8 +276,8 @@ def product_price_drift(silver: SilverLayer) -> DataFrame:
 
     The list price is the shop's own price in the product list (ES in euros;
     UK in pounds converted and rounded to cents as lines are). Lines join
-    their orders for the order month; products keep one list row per code (as
-    the product dimension does) and are broadcast only under a checked size.
+    their orders' latest versions for the order month; products keep one list
+    row per code (as the product dimension does).
     drift_ratio is the mean charged price over the list price, minus one.
     """
     from conformant.functions.money import convert_currency, round_cents
@@ -289,12 +292,12 @@ def product_price_drift(silver: SilverLayer) -> DataFrame:
         F.col("unit_price_es").alias("_list_es"),
         round_cents(convert_currency("unit_price_uk", "GBP")).alias("_list_uk"),
     )
-    orders = silver.orders.select(
+    orders = latest_rows(silver.orders, "global_order_id", "loaded_at").select(
         "global_order_id", F.date_format("order_date", "yyyy-MM").alias("order_month")
-    ).distinct()
-    lines = silver.order_items_with_order_id.select("order_id", "source_system", "product_code", "unit_price_eur")
+    )
+    lines = silver.lines.select("order_id", "source_system", "product_code", "unit_price_eur")
     joined = lines.join(orders, lines["order_id"] == orders["global_order_id"], "inner").join(
-        bounded_broadcast(products), "product_code", "inner"
+        products, "product_code", "inner"
     )
     list_price = F.when(F.col("source_system") == "ES", F.col("_list_es")).otherwise(F.col("_list_uk"))
     grouped = joined.groupBy("source_system", "product_code", "order_month").agg(

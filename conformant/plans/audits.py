@@ -15,7 +15,7 @@ from conformant.functions.text import NOT_DEFINED, matches_exactly, normalize_te
 from conformant.operators.aggregates import stack_rows
 from conformant.operators.dimensions import alias_member
 from conformant.operators.harmonize import missing_columns
-from conformant.operators.lookups import bounded_broadcast, flag_known
+from conformant.operators.lookups import flag_known
 from conformant.operators.quality import (
     ERROR,
     WARNING,
@@ -76,7 +76,7 @@ def invalid_gov_ids(feeds: RetailFeeds) -> DataFrame:
     parts = []
     for shop, raw in feeds.each("customers"):
         df = raw.select(
-            F.col(raw_column(shop, "customers", "customer_id")).cast("long").alias("customer_id"),
+            F.col(raw_column(shop, "customers", "customer_id")).try_cast("long").alias("customer_id"),
             F.col(raw_column(shop, "customers", "gov_id")).alias("gov_id"),
         )
         bad = format_violations(df, "gov_id", GOV_ID_PATTERN)
@@ -147,8 +147,8 @@ def orphan_order_lines(silver: SilverLayer) -> DataFrame:
 def lines_unknown_product(silver: SilverLayer) -> DataFrame:
     """Product codes sold in lines that no product list contains."""
     flagged = flag_known(
-        silver.order_items.select("source_system", "product_code", "quantity"),
-        silver.products.select("product_code"), "product_code", max_rows=2_000_000,
+        silver.lines.select("source_system", "product_code", "quantity"),
+        silver.products.select("product_code"), "product_code",
     )
     return flagged.where(~F.col("_known")).groupBy("source_system", "product_code").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -167,7 +167,7 @@ def geo_region_conflicts(silver: SilverLayer) -> DataFrame:
 
 def products_with_two_categories(silver: SilverLayer) -> DataFrame:
     """Products that the two shops file under different valid categories."""
-    codes = bounded_broadcast(
+    codes = (
         silver.categories.select(F.col("category_code").alias("_c")).where(F.col("_c").isNotNull()).distinct()
     )
     p = silver.products.where(
@@ -211,7 +211,7 @@ def global_id_map(feeds: RetailFeeds, width: int = GLOBAL_ID_WIDTH) -> DataFrame
             raw = feeds.raw(entity, shop)
             parts.append(raw.select(
                 F.lit(shop.source).alias("source_system"),
-                F.col(raw_column(shop, entity, common)).cast("long").alias("source_id"),
+                F.col(raw_column(shop, entity, common)).try_cast("long").alias("source_id"),
             ))
     pairs = stack_rows(parts).where(F.col("source_id").isNotNull()).distinct()
     return pairs.withColumn("global_id", global_id(F.col("source_id"), F.col("source_system"), width))
@@ -290,13 +290,19 @@ def shipping_label_codes(feeds: RetailFeeds) -> DataFrame:
 def rule_checks(feeds: RetailFeeds, silver: SilverLayer) -> list[RuleCheck]:
     """Every data-quality rule of the raw-to-Silver job, per shop and globally.
 
-    Row rules over one table share a single counting pass; each uniqueness
+    Absent required columns are counted and then read as null, so that all other
+    rules are reported too. Row rules over one table share a single counting pass; each uniqueness
     rule is one aggregation of its key.
     """
     checks: list[RuleCheck] = []
+    absent = 0
     for shop in SHOPS:
         missing = sum(len(missing_columns(feeds.raw(e, shop), shop.required(e))) for e in ENTITIES)
+        absent += missing
         checks.append(RuleCheck("required_columns", shop.source, ERROR, fixed_count=missing))
+    if absent:
+        feeds = feeds.completed()
+        silver = SilverLayer(feeds)
     orders = silver.orders.withColumn("delay_days", whole_days_elapsed("order_date", "ship_date"))
     for shop in SHOPS:
         cats, prods = feeds.raw("categories", shop), feeds.raw("products", shop)
@@ -330,7 +336,7 @@ def rule_checks(feeds: RetailFeeds, silver: SilverLayer) -> list[RuleCheck]:
         RuleCheck("global_customer_id_unique", "ALL", ERROR, unique_violations(silver.customers, ["global_customer_id"])),
         RuleCheck("global_order_id_unique", "ALL", ERROR, unique_violations(silver.orders, ["global_order_id"])),
         RuleCheck("line_key_unique", "ALL", ERROR, unique_violations(silver.order_items, ["order_id", "line_number"])),
-        RuleCheck("quantity_present", "ALL", ERROR, base=silver.order_items, condition=F.col("quantity").isNull()),
+        RuleCheck("quantity_present", "ALL", ERROR, base=silver.lines, condition=F.col("quantity").isNull()),
     ]
     return checks
 
@@ -371,7 +377,7 @@ def silver_audit(silver: SilverLayer) -> DataFrame:
         F.max(lead).alias("lead_max"),
     )
     p, q = F.col("unit_price_eur"), F.col("quantity")
-    items = silver.order_items.agg(
+    items = silver.lines.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(p.isNull() | (p <= 0) | q.isNull() | (q <= 0) | (q > MAX_LINE_QUANTITY)).alias("bad_lines"),
     )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from conformant.operators.harmonize import missing_columns
 from conformant.plans.retail import ENTITIES, SHOPS, ShopSpec
-from conformant.sources.tables import read_landed
+from conformant.sources.tables import file_position, read_landed
 
 
 @dataclass
@@ -15,12 +17,15 @@ class RetailFeeds:
     """The raw feeds of every shop, read lazily from the files landed in ``base``.
 
     A feed is every file named ``<entity>_<shop>.<fmt>`` or
-    ``<entity>_<shop>-<part>.<fmt>`` in the folder.
+    ``<entity>_<shop>-<part>.<fmt>`` in the folder. ``null_tokens`` lists texts
+    of CSV feeds that mean null, such as ``NA``. Lines without a ``record_no``
+    get their position in the file.
     """
 
     spark: SparkSession
     base: str
     fmt: str = "parquet"
+    null_tokens: tuple[str, ...] = ()
     _cache: dict = field(default_factory=dict, repr=False)
 
     def raw(self, entity: str, shop: ShopSpec) -> DataFrame:
@@ -28,9 +33,22 @@ class RetailFeeds:
             raise ValueError(f"unknown entity {entity!r}")
         key = (entity, shop.source)
         if key not in self._cache:
-            self._cache[key] = read_landed(self.spark, self.base, shop.feed_name(entity), self.fmt)
+            raw = read_landed(self.spark, self.base, shop.feed_name(entity), self.fmt, self.null_tokens)
+            if entity == "order_items" and "record_no" not in raw.columns:
+                raw = raw.withColumn("record_no", file_position())
+            self._cache[key] = raw
         return self._cache[key]
 
+    def completed(self) -> "RetailFeeds":
+        """The same feeds with every absent required column read as null."""
+        frames = {}
+        for entity in ENTITIES:
+            for shop in SHOPS:
+                raw = self.raw(entity, shop)
+                absent = {c: F.lit(None).cast("string") for c in missing_columns(raw, shop.required(entity))}
+                frames[entity, shop.source] = raw.withColumns(absent) if absent else raw
+        return RetailFeeds.from_frames(self.spark, frames)
+
     def each(self, entity: str):
         """(shop, raw frame) for every shop."""
         return [(shop, self.raw(entity, shop)) for shop in SHOPS]

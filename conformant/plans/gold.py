@@ -26,7 +26,7 @@ from conformant.operators.dimensions import (
     keyed_dimension,
     one_row_per_key,
 )
-from conformant.operators.lookups import DEFAULT_BROADCAST_ROWS, bounded_broadcast, flag_known, key_if_known
+from conformant.operators.lookups import flag_known, key_if_known
 from conformant.plans.retail import ORDER_STATUSES, PAYMENT_TYPES, SHIPPING_METHODS
 from conformant.plans.silver import SilverLayer
 
@@ -82,24 +82,22 @@ def fact_lines(
     lines: DataFrame,
     keyed_orders: DataFrame,
     products: DataFrame,
-    product_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Join lines to their keyed orders and resolve product keys and amounts.
 
     ``lines`` should only hold rows with an order id; the inner join drops
-    lines without an order. ``extra`` names additional columns to carry.
+    lines without an order, and lines that have no numbers stay without. ``extra`` names additional columns to carry.
     """
-    product_codes = bounded_broadcast(
+    product_codes = (
         products.select("product_code").where(F.col("product_code").isNotNull()).distinct()
-        .withColumn("_product_known", F.lit(True)),
-        product_broadcast_rows,
+        .withColumn("_product_known", F.lit(True))
     )
     joined = lines.join(keyed_orders, lines["order_id"] == keyed_orders["global_order_id"], "inner")
     with_product = joined.join(product_codes, "product_code", "left")
     return with_product.select(
         "global_order_id",
-        "line_number",
+        *[c for c in ("line_number",) if c in lines.columns],
         lines["source_system"].alias("source_system"),
         "date_sk_order",
         "date_sk_ship",
@@ -123,13 +121,11 @@ class GoldLayer:
         silver: SilverLayer,
         calendar_start: dt.date = CALENDAR_START,
         calendar_end: dt.date = CALENDAR_END,
-        product_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
         self.silver = silver
         self.spark = silver.spark
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
-        self.product_broadcast_rows = product_broadcast_rows
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -186,9 +182,14 @@ class GoldLayer:
         """The fact, carrying extra Silver line or order columns (e.g. ``returned``, ``order_date``)."""
         return fact_lines(
             self.silver.order_items_with_order_id, self.keyed_orders, self.silver.products,
-            self.product_broadcast_rows, extra,
+            extra,
         )
 
+    def sales_lines(self, *extra: str) -> DataFrame:
+        """The fact without line numbers, for sums and counts: its lines are read once and never numbered."""
+        lines = self.silver.lines.where(F.col("order_id").isNotNull())
+        return fact_lines(lines, self.keyed_orders, self.silver.products, extra)
+
     @cached_property
     def fact_order_item(self) -> DataFrame:
         return self.fact_with()
@@ -220,7 +221,7 @@ class GoldLayer:
             "product_sk", "product_code",
             F.explode(F.array_distinct(F.array("category_code_es", "category_code_uk"))).alias("_code"),
         )
-        categories = bounded_broadcast(self.dim_category.select("category_code", "category_sk"))
+        categories = self.dim_category.select("category_code", "category_sk")
         matched = products.join(categories, products["_code"] == categories["category_code"], "inner").select(
             "product_sk", "product_code", "category_code", "category_sk"
         )

@@ -10,9 +10,7 @@ from conformant.operators.quality import RULE_REPORT_SCHEMA, RuleViolationError,
 from conformant.plans.audits import rule_checks, ship_delay_warnings
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold import GOLD_TABLES, GoldLayer
-from conformant.plans.retail import ENTITIES, SHOPS
 from conformant.plans.silver import SilverLayer, StoredSilver
-from conformant.operators.harmonize import missing_columns
 from conformant.sources.sinks import write_table
 
 SILVER_TABLES = ("categories", "products", "customers", "orders", "order_items")
@@ -45,26 +43,11 @@ def run_silver_build(
     """
     spark = feeds.spark
     out = out_dir.rstrip("/")
-    missing = [
-        (shop.source, shop.feed_name(e), c)
-        for e in ENTITIES for shop in SHOPS
-        for c in missing_columns(feeds.raw(e, shop), shop.required(e))
-    ]
-    if missing:
-        counts = {s.source: sum(1 for m in missing if m[0] == s.source) for s in SHOPS}
-        report = spark.createDataFrame(
-            [("required_columns", s, "error", n) for s, n in counts.items()], RULE_REPORT_SCHEMA
-        )
-        failures = [("required_columns", s, n, [m for m in missing if m[0] == s]) for s, n in counts.items() if n]
-        if raise_on_failure:
-            raise RuleViolationError(failures)
-        return BuildResult(report, failures)
-
     silver = SilverLayer(feeds)
     checks = rule_checks(feeds, silver)
     rows = rule_report(spark, checks).collect()
     report = spark.createDataFrame(rows, RULE_REPORT_SCHEMA)
-    written = [write_table(ship_delay_warnings(silver), f"{out}/{WARNINGS_TABLE}")]
+    written = [write_table(ship_delay_warnings(SilverLayer(feeds.completed())), f"{out}/{WARNINGS_TABLE}")]
     failures = failed_errors(rows, checks, sample_size if raise_on_failure else 0)
     if failures:
         if raise_on_failure:

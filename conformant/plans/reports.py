@@ -9,7 +9,7 @@ from conformant.functions.dates import calendar_days_between
 from conformant.functions.money import cents
 from conformant.functions.text import NOT_DEFINED
 from conformant.operators.aggregates import count_repeated_keys, stack_rows
-from conformant.operators.lookups import bounded_broadcast, find_orphans
+from conformant.operators.lookups import find_orphans
 from conformant.plans.retail import MAX_LINE_QUANTITY
 from conformant.plans.silver import SilverLayer
 
@@ -25,7 +25,7 @@ SILVER_KEYS = {
 
 def row_counts(silver: SilverLayer) -> DataFrame:
     """Rows in each Silver table."""
-    tables = silver.tables()
+    tables = {**silver.tables(), "order_items": silver.lines}
     return stack_rows([
         tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
@@ -60,7 +60,7 @@ def products_without_category(silver: SilverLayer) -> DataFrame:
 
     ``not_defined`` (a shop that does not list the product) is not an orphan.
     """
-    codes = bounded_broadcast(
+    codes = (
         silver.categories.select(F.col("category_code").alias("_code")).where(F.col("_code").isNotNull()).distinct()
     )
     p = silver.products
@@ -83,7 +83,7 @@ def products_without_category(silver: SilverLayer) -> DataFrame:
 def orphans(silver: SilverLayer) -> DataFrame:
     """Foreign-key audit: orphan counts for the three Silver relations."""
     parts = {
-        "order_items_to_orders": orphan_order_lines(silver),
+        "order_items_to_orders": find_orphans(silver.lines, silver.orders, "order_id", "global_order_id"),
         "orders_to_customers": orders_without_customer(silver),
         "products_to_categories": products_without_category(silver),
     }
@@ -110,12 +110,12 @@ def bad_lines(silver: SilverLayer) -> DataFrame:
     """Lines with an invalid euro price or a quantity outside 1..15."""
     p, q = F.col("unit_price_eur"), F.col("quantity")
     bad = p.isNull() | (p <= 0) | q.isNull() | (q <= 0) | (q > MAX_LINE_QUANTITY)
-    return silver.order_items.agg(F.count_if(bad).alias("bad_lines"))
+    return silver.lines.agg(F.count_if(bad).alias("bad_lines"))
 
 
 def order_totals(silver: SilverLayer) -> DataFrame:
     """Exact euro total per global order id (quantity x euro price), as decimal."""
-    lines = silver.order_items_with_order_id
+    lines = silver.lines.where(F.col("order_id").isNotNull())
     return lines.groupBy("order_id").agg(
         F.sum(F.col("quantity").cast("decimal(10,0)") * cents("unit_price_eur")).alias("order_total")
     )
@@ -151,11 +151,15 @@ def price_rank(silver: SilverLayer) -> DataFrame:
     """Dense rank of the Spanish price within the category, highest first."""
     p = silver.products.where(F.col("unit_price_es").isNotNull())
     group = F.coalesce(F.col("category_code_es"), F.col("category_code_uk"))
-    w = Window.partitionBy(group).orderBy(F.col("unit_price_es").desc())
-    ranked = p.select(
+    # Only the distinct prices of a category are ranked, however many products share them.
+    w = Window.partitionBy("_group").orderBy(F.col("_price").desc())
+    prices = p.select(group.alias("_group"), F.col("unit_price_es").alias("_price")).distinct().withColumn(
+        "price_rank", F.row_number().over(w).cast("long")
+    )
+    ranked = p.join(prices, group.eqNullSafe(F.col("_group")) & (F.col("unit_price_es") == F.col("_price"))).select(
         "product_code",
         F.col("category_code_es").alias("category"),
-        F.coalesce(F.col("unit_price_es"), F.col("unit_price_uk")).alias("unit_price_local"),
-        F.dense_rank().over(w).cast("long").alias("price_rank"),
+        F.col("unit_price_es").alias("unit_price_local"),
+        "price_rank",
     )
     return ranked.orderBy("category", "price_rank", "product_code")

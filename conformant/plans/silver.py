@@ -17,7 +17,7 @@ from conformant.functions.keys import global_id
 from conformant.functions.money import convert_currency, parse_locale_price, round_cents
 from conformant.functions.text import NOT_DEFINED, normalize_country, normalize_text, strip_text
 from conformant.operators.harmonize import bind_columns, merge_side_by_side, union_sources
-from conformant.operators.sequencing import hot_groups, number_all_within_group, number_within_group
+from conformant.operators.sequencing import number_all_within_group, number_within_group
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.retail import ES, LANDING_COLUMNS, UK, ShopSpec
 from conformant.sources.catalogs import literal_map
@@ -45,8 +45,9 @@ ORDER_ITEM_COLUMNS = [
 
 
 def bind_feed(raw: DataFrame, shop: ShopSpec, entity: str) -> DataFrame:
-    """Required columns renamed to common names, plus landing columns."""
-    return bind_columns(raw, shop.columns[entity], keep=LANDING_COLUMNS, feed=shop.feed_name(entity))
+    """Required columns renamed to common names, plus landing columns, which are null where the feed has none."""
+    bound = bind_columns(raw, shop.columns[entity], keep=LANDING_COLUMNS, feed=shop.feed_name(entity))
+    return bound.withColumns({c: F.lit(None) for c in LANDING_COLUMNS if c not in bound.columns})
 
 
 def shipping_label(raw_label: Column, shop: ShopSpec) -> tuple[Column, Column]:
@@ -183,24 +184,21 @@ class SilverLayer:
         return union_sources([orders_frame(raw, shop) for shop, raw in self.feeds.each("orders")])
 
     @cached_property
-    def _unnumbered_items(self) -> DataFrame:
+    def lines(self) -> DataFrame:
+        """All Silver lines without their numbers, for counts, sums and lookups."""
         return union_sources([order_items_frame(raw, shop) for shop, raw in self.feeds.each("order_items")])
 
-    @cached_property
-    def _hot_orders(self) -> list:
-        return hot_groups(self._unnumbered_items, "order_id")
-
     @cached_property
     def order_items_with_order_id(self) -> DataFrame:
         """Silver lines whose order id is present."""
-        numbered, _ = number_within_group(self._unnumbered_items, "order_id", "record_no", hot=self._hot_orders)
+        numbered, _ = number_within_group(self.lines, "order_id", "record_no")
         return numbered.select(ORDER_ITEM_COLUMNS)
 
     @cached_property
     def order_items(self) -> DataFrame:
         """All Silver lines; lines without an order id have no number."""
         return number_all_within_group(
-            self._unnumbered_items, "order_id", "record_no", hot=self._hot_orders
+            self.lines, "order_id", "record_no"
         ).select(ORDER_ITEM_COLUMNS)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -244,6 +242,10 @@ class StoredSilver(SilverLayer):
     def order_items(self) -> DataFrame:
         return self._read("order_items")
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.order_items.drop("line_number")
+
     @cached_property
     def order_items_with_order_id(self) -> DataFrame:
         return self.order_items.filter(F.col("order_id").isNotNull())

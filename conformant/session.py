@@ -8,40 +8,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
-_fallback_roots: dict[int, str] = {}
+_local_roots: dict[int, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
+    """The folder named by the session's ``spark.checkpoint.dir``, where jobs put work tables and stream checkpoints.
 
-    Jobs put lineage cuts, stream checkpoints and work tables under it, so on a
-    cluster it must be a shared file system path.
+    All executors must share it. A session on one machine (``local`` master) may leave it unset and gets a
+    temporary folder; on a cluster that is an error, because each executor would write to a disk of its own.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or _fallback_roots.get(id(spark.sparkContext))
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or _local_roots.get(id(context))
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder that all executors share")
+        root = _local_roots[id(context)] = tempfile.mkdtemp(prefix="conformant-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder, or a new local one only when none is set.
-
-    The local fallback exists for single-machine runs such as tests; clusters
-    set ``spark.checkpoint.dir``.
-    """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root and id(spark.sparkContext) not in _fallback_roots:
-        local = tempfile.mkdtemp(prefix="conformant-checkpoints-")
-        _fallback_roots[id(spark.sparkContext)] = local
-        try:
-            spark.conf.set(CHECKPOINT_KEY, local)
-        except Exception:
-            pass
-    return checkpoint_root(spark)
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

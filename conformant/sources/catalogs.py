@@ -30,22 +30,6 @@ class AliasCatalog:
         rows = [(m.code, m.name, list(m.aliases)) for m in self.members]
         return spark.createDataFrame(rows, f"code {self.code_type}, name string, aliases array<string>")
 
-    def alias_table(self, spark: SparkSession) -> DataFrame:
-        """One row per alias (catalog exploded): alias, code, name.
-
-        An alias naming two members is rejected, since a label must resolve to
-        one member.
-        """
-        seen: dict[str, object] = {}
-        for m in self.members:
-            for a in m.aliases:
-                if a in seen and seen[a] != m.code:
-                    raise ValueError(f"alias {a!r} belongs to codes {seen[a]!r} and {m.code!r}")
-                seen[a] = m.code
-        return self.table(spark).select(
-            F.explode("aliases").alias("alias"), "code", "name"
-        ).dropDuplicates(["alias"])
-
     def alias_map(self) -> Mapping[str, AliasMember]:
         return {a: m for m in self.members for a in m.aliases}
 

@@ -4,34 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_path(base: str, name: str, fmt: str = "parquet") -> str:
-    return f"{base.rstrip('/')}/{name}.{fmt}"
-
-
-def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read ``<base>/<name>.<fmt>``; Parquet keeps filter and column pushdown."""
-    if fmt == "parquet":
-        return spark.read.parquet(table_path(base, name, fmt))
-    if fmt == "csv":
-        return read_csv_feed(spark, table_path(base, name, fmt))
-    raise ValueError(f"unsupported format {fmt!r}")
-
-
 def landed_pattern(feed: str, fmt: str = "parquet") -> str:
     """File-name pattern of a feed's landed files: ``<feed>.<fmt>`` or ``<feed>-<part>.<fmt>``."""
     return f"{{{feed}.{fmt},{feed}-*.{fmt}}}"
 
 
-def read_landed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet") -> DataFrame:
+def file_position() -> Column:
+    """A number that grows with a row's place in its file.
+
+    A row's part of the file begins at a byte that no earlier part has as many rows as, so the byte and the count
+    of rows from there keep the order across parts.
+    """
+    rows_before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.col("_metadata.file_block_start") + rows_before
+
+
+def read_landed(
+    spark: SparkSession, folder: str, feed: str, fmt: str = "parquet", null_tokens: tuple[str, ...] = ()
+) -> DataFrame:
     """Read every landed file of one feed in ``folder`` as one table."""
     if fmt == "parquet":
         return spark.read.option("pathGlobFilter", landed_pattern(feed, fmt)).parquet(folder)
     if fmt == "csv":
-        return read_csv_feed(spark, folder, path_glob=landed_pattern(feed, fmt))
+        return read_csv_feed(spark, folder, null_tokens=null_tokens, path_glob=landed_pattern(feed, fmt))
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -61,9 +60,7 @@ def read_csv_feed(
         .csv(path)
     )
     if null_tokens:
-        df = df.select(
-            [F.when(F.col(c).isin(*null_tokens), None).otherwise(F.col(c)).alias(c) for c in df.columns]
-        )
+        df = df.withColumns({c: F.when(~F.col(c).isin(*null_tokens), F.col(c)) for c in df.columns})
     for name, typ in (types or {}).items():
         if name in df.columns:
             df = df.withColumn(name, F.col(name).try_cast(typ))

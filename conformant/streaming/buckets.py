@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from conformant.sources.sinks import committed, path_exists
 
@@ -25,12 +26,21 @@ def touched_buckets(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
 
 
-def read_buckets(spark: SparkSession, path: str, buckets: Sequence[int], schema=None) -> DataFrame | None:
-    """Rows of the given buckets (partition-pruned), or None when the table does not exist yet."""
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a table; none if nothing was written to it yet."""
     if not path_exists(spark, path):
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path).where(F.col(BUCKET).isin(list(buckets)))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: Sequence[int], schema: StructType) -> DataFrame:
+    """Rows of the given buckets (partition-pruned); none if nothing was written to the table yet."""
+    return read_table(spark, path, schema).where(F.col(BUCKET).isin(list(buckets)))
+
+
+def log_schema(rows: DataFrame) -> StructType:
+    """Columns of a landing log of such rows, which end in their bucket."""
+    return StructType([*rows.schema.fields, StructField(BATCH, LongType())])
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (BUCKET,)) -> None:

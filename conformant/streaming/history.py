@@ -6,15 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from conformant.operators.sequencing import DEFAULT_HOT_ROWS, hot_groups, number_hot_groups
+from conformant.operators.sequencing import DEFAULT_HOT_ROWS, number_hot_groups, split_hot
 from conformant.streaming.buckets import (
     BUCKET,
     DEFAULT_BUCKETS,
     append_log,
     bucket_of,
+    log_schema,
     overwrite_partitions,
     read_buckets,
+    read_table,
     touched_buckets,
 )
 
@@ -72,14 +75,8 @@ def versions(
     at_instant = df.where(F.col(key).isNotNull()).groupBy(key, order_col).agg(
         F.max(F.struct(*others)).alias("_state")
     )
-    hot = hot_groups(at_instant, key, hot_rows)
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        starts = _starts_by_window(at_instant.where(~is_hot), key, order_col).unionByName(
-            _starts_by_rank(at_instant.where(is_hot), key, order_col)
-        )
-    else:
-        starts = _starts_by_window(at_instant, key, order_col)
+    ordinary, heavy = split_hot(at_instant, key, hot_rows)
+    starts = _starts_by_window(ordinary, key, order_col).unionByName(_starts_by_rank(heavy, key, order_col))
     return starts.select(
         key, *[F.col(f"_state.{a}").alias(a) for a in others],
         F.col(order_col).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
@@ -102,7 +99,7 @@ class HistoryMaintainer:
         self.n_buckets = n_buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, self.landed = batch.sparkSession, batch.schema
         rows = batch.where(F.col(self.key).isNotNull()).select(
             self.key, *[a for a in self.attrs if a != self.key], self.order_col
         ).withColumn(BUCKET, bucket_of(self.key, self.n_buckets)).persist()
@@ -113,11 +110,18 @@ class HistoryMaintainer:
             append_log(rows, self.log, batch_id)
         finally:
             rows.unpersist()
-        logged = read_buckets(spark, self.log, buckets)
+        logged = read_buckets(spark, self.log, buckets, log_schema(rows))
         rebuilt = versions(logged, self.key, self.order_col, self.attrs).withColumn(
             BUCKET, bucket_of(self.key, self.n_buckets)
         )
         overwrite_partitions(rebuilt, self.table)
 
+    @property
+    def schema(self) -> StructType:
+        kinds = {f.name: f for f in self.landed}
+        ends = [StructField("valid_from", kinds[self.order_col].dataType), StructField("valid_to", kinds[self.order_col].dataType)]
+        others = [kinds[a] for a in self.attrs if a != self.key]
+        return StructType([kinds[self.key], *others, *ends, StructField("is_current", BooleanType())])
+
     def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.table).drop(BUCKET)
+        return read_table(spark, self.table, self.schema)

@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from conformant.operators.sequencing import number_within_group
 from conformant.streaming.buckets import (
+    BATCH,
     BUCKET,
     DEFAULT_BUCKETS,
     append_log,
     bucket_of,
+    log_schema,
     overwrite_partitions,
     read_buckets,
+    read_table,
     touched_buckets,
 )
 
@@ -34,7 +38,7 @@ class LineIngest:
         self.n_buckets = n_buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, self.landed = batch.sparkSession, batch.schema
         unnumbered = [c for c in self.columns if c != "line_number"]
         rows = batch.select(unnumbered).withColumn(BUCKET, bucket_of(self.group, self.n_buckets)).persist()
         try:
@@ -44,10 +48,11 @@ class LineIngest:
             append_log(rows, self.log, batch_id)
         finally:
             rows.unpersist()
-        logged = read_buckets(spark, self.log, buckets).drop("landing_batch")
+        logged = read_buckets(spark, self.log, buckets, log_schema(rows)).drop(BATCH)
         numbered, ungrouped = number_within_group(logged, self.group, self.order_by)
         rebuilt = numbered.unionByName(ungrouped).select(*self.columns, BUCKET)
         overwrite_partitions(rebuilt, self.table)
 
     def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.table).select(self.columns)
+        kinds = {f.name: f for f in self.landed} | {"line_number": StructField("line_number", IntegerType())}
+        return read_table(spark, self.table, StructType([kinds[c] for c in self.columns]))

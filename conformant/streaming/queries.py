@@ -7,6 +7,7 @@ functions with a fixed state folder instead, so every run resumes where the
 last one stopped. ``n_buckets`` sets how finely the maintained tables are
 split by key: a micro-batch rewrites only the buckets it touches, so it
 should be well above the number of keys in a typical batch.
+``max_files_per_trigger`` bounds the files of one micro-batch.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from conformant.plans.silver import (
     order_items_frame,
     orders_frame,
 )
-from conformant.session import ensure_checkpoint_dir, work_dir
+from conformant.session import work_dir
 from conformant.streaming.buckets import DEFAULT_BUCKETS
 from conformant.streaming.history import HistoryMaintainer
 from conformant.streaming.ingest import LineIngest
@@ -37,67 +38,72 @@ CUSTOMER_ATTRS = [c for c in CUSTOMER_COLUMNS if c != "loaded_at"]
 
 
 def start_orders_latest(
-    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None, **kw
 ) -> tuple[StreamingQuery, LatestUpsert]:
     handler = LatestUpsert(
         f"{state}/table", f"{state}/staging", "global_order_id", "loaded_at", ORDER_COLUMNS, n_buckets
     )
-    stream = shop_streams(spark, folder, "orders", orders_frame)
+    stream = shop_streams(spark, folder, "orders", orders_frame, max_files_per_trigger)
     return start_batches(stream, handler, f"{state}/checkpoint", **kw), handler
 
 
 def start_customers_latest(
-    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None, **kw
 ) -> tuple[StreamingQuery, LatestUpsert]:
     handler = LatestUpsert(
         f"{state}/table", f"{state}/staging", "global_customer_id", "loaded_at", CUSTOMER_COLUMNS, n_buckets
     )
-    stream = shop_streams(spark, folder, "customers", customers_frame)
+    stream = shop_streams(spark, folder, "customers", customers_frame, max_files_per_trigger)
     return start_batches(stream, handler, f"{state}/checkpoint", **kw), handler
 
 
 def start_customer_history(
-    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None, **kw
 ) -> tuple[StreamingQuery, HistoryMaintainer]:
     handler = HistoryMaintainer(
         f"{state}/table", f"{state}/log", "global_customer_id", "loaded_at", CUSTOMER_ATTRS, n_buckets
     )
-    stream = shop_streams(spark, folder, "customers", customers_frame)
+    stream = shop_streams(spark, folder, "customers", customers_frame, max_files_per_trigger)
     return start_batches(stream, handler, f"{state}/checkpoint", **kw), handler
 
 
 def start_line_ingest(
-    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None, **kw
 ) -> tuple[StreamingQuery, LineIngest]:
     handler = LineIngest(f"{state}/table", f"{state}/log", ORDER_ITEM_COLUMNS, n_buckets=n_buckets)
-    stream = shop_streams(spark, folder, "order_items", order_items_frame)
+    stream = shop_streams(spark, folder, "order_items", order_items_frame, max_files_per_trigger)
     return start_batches(stream, handler, f"{state}/checkpoint", **kw), handler
 
 
-def _orders_and_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _orders_and_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
     return envelope(
-        shop_streams(spark, folder, "orders", orders_frame),
-        shop_streams(spark, folder, "order_items", order_items_frame),
+        shop_streams(spark, folder, "orders", orders_frame, max_files_per_trigger),
+        shop_streams(spark, folder, "order_items", order_items_frame, max_files_per_trigger),
     )
 
 
 def start_monthly_sales(
-    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None, **kw
 ) -> tuple[StreamingQuery, MonthlySalesMaintainer]:
     handler = MonthlySalesMaintainer(state, n_buckets)
-    return start_batches(_orders_and_lines(spark, folder), handler, f"{state}/checkpoint", **kw), handler
+    return start_batches(_orders_and_lines(spark, folder, max_files_per_trigger), handler, f"{state}/checkpoint", **kw), handler
 
 
 def start_current_fact(
-    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS, **kw
+    spark: SparkSession, folder: str, state: str, n_buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None, **kw
 ) -> tuple[StreamingQuery, CurrentFactMaintainer]:
     silver = SilverLayer(RetailFeeds(spark, folder))
     handler = CurrentFactMaintainer(state, silver.customers, silver.products, n_buckets)
-    return start_batches(_orders_and_lines(spark, folder), handler, f"{state}/checkpoint", **kw), handler
+    return start_batches(_orders_and_lines(spark, folder, max_files_per_trigger), handler, f"{state}/checkpoint", **kw), handler
 
 
 def _run(spark: SparkSession, folder: str, name: str, starter) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     query, handler = starter(spark, folder, work_dir(spark, name))
     run_to_end(query)
     return handler.read(spark)

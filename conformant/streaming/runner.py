@@ -14,8 +14,10 @@ def start_batches(
     ``available_now`` processes everything that has landed and stops (for
     scheduled runs); otherwise the query keeps running on ``processing_time``.
     Progress is recorded in ``checkpoint``, so a restarted query resumes
-    after the last committed batch.
+    after the last committed batch. ``handler.landed`` is set to the stream's
+    columns, by which it can read its tables before anything has landed.
     """
+    handler.landed = stream.schema
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -6,26 +6,29 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from conformant.functions.calendar import CALENDAR_END, CALENDAR_START
+from conformant.functions.keys import surrogate_key
 from conformant.functions.money import cents
+from conformant.operators.dimensions import latest_rows
 from conformant.operators.sequencing import number_within_group
-from conformant.plans.gold import fact_lines, order_keys
+from conformant.plans.gold import FACT_COLUMNS, fact_lines, order_keys
 from conformant.plans.silver import ORDER_COLUMNS, ORDER_ITEM_COLUMNS
-from conformant.sources.sinks import path_exists
 from conformant.streaming.buckets import (
     BATCH,
     BUCKET,
     DEFAULT_BUCKETS,
     append_log,
     bucket_of,
+    log_schema,
     overwrite_partitions,
     read_buckets,
+    read_table,
     remove_path,
     stage_once,
     touched_buckets,
 )
-from conformant.streaming.upserts import latest_rows
 
 KIND = "feed_kind"
 ORDER_KIND, LINE_KIND = "order", "line"
@@ -54,6 +57,7 @@ class _LoggedOrdersAndLines:
         self.n_buckets = n_buckets
 
     def log_batch(self, batch: DataFrame, batch_id: int) -> list[int]:
+        self.landed = batch.schema
         rows = batch.withColumn(BUCKET, bucket_of(order_key_of(), self.n_buckets)).persist()
         try:
             buckets = touched_buckets(rows)
@@ -62,6 +66,7 @@ class _LoggedOrdersAndLines:
             line_cols = [c for c in ORDER_ITEM_COLUMNS if c != "line_number"]
             orders = rows.where(F.col(KIND) == ORDER_KIND).select(*ORDER_COLUMNS, BUCKET)
             lines = rows.where(F.col(KIND) == LINE_KIND).select(*line_cols, BUCKET)
+            self.order_schema, self.line_schema = log_schema(orders), log_schema(lines)
             append_log(orders, self.orders_log, batch_id)
             append_log(lines, self.lines_log, batch_id)
             return buckets
@@ -69,11 +74,9 @@ class _LoggedOrdersAndLines:
             rows.unpersist()
 
     def logged(self, spark, buckets):
-        orders = read_buckets(spark, self.orders_log, buckets)
-        lines = read_buckets(spark, self.lines_log, buckets)
-        orders = orders.drop(BATCH) if orders is not None else None
-        lines = lines.drop(BATCH) if lines is not None else None
-        return orders, lines
+        orders = read_buckets(spark, self.orders_log, buckets, self.order_schema)
+        lines = read_buckets(spark, self.lines_log, buckets, self.line_schema)
+        return orders.drop(BATCH), lines.drop(BATCH)
 
 
 class MonthlySalesMaintainer(_LoggedOrdersAndLines):
@@ -98,8 +101,6 @@ class MonthlySalesMaintainer(_LoggedOrdersAndLines):
         if not buckets:
             return
         orders, lines = self.logged(spark, buckets)
-        if orders is None or lines is None:
-            return
         o = orders.select(
             "global_order_id",
             F.when(
@@ -119,7 +120,8 @@ class MonthlySalesMaintainer(_LoggedOrdersAndLines):
         overwrite_partitions(per_bucket, self.table)
 
     def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.table).groupBy("source_system", "order_year", "order_month").agg(
+        schema = "source_system string, order_year int, order_month int, n_lines long, gross_cents decimal(38,2)"
+        return read_table(spark, self.table, StructType.fromDDL(schema)).groupBy("source_system", "order_year", "order_month").agg(
             F.sum("n_lines").cast("long").alias("n_lines"),
             F.sum("gross_cents").cast("double").alias("gross_amount_eur"),
         )
@@ -147,9 +149,10 @@ class CurrentFactMaintainer(_LoggedOrdersAndLines):
 
     def _fresh_rows(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         latest = latest_rows(orders.drop(BUCKET), "global_order_id", "loaded_at")
-        keyed = order_keys(latest, self.customers, self.calendar_start, self.calendar_end)
+        # Keys are given to every customer and product here; ``read`` drops those still unknown by then.
+        keyed = order_keys(latest, latest, self.calendar_start, self.calendar_end)
         numbered, _ = number_within_group(lines.drop(BUCKET), "order_id", ["record_no"])
-        fact = fact_lines(numbered, keyed, self.products, extra=("order_date",))
+        fact = fact_lines(numbered, keyed, numbered, extra=("order_date",))
         return fact.withColumn(ORDER_MONTH, F.date_format("order_date", "yyyy-MM")).drop("order_date").withColumn(
             BUCKET, bucket_of("global_order_id", self.n_buckets)
         )
@@ -164,29 +167,18 @@ class CurrentFactMaintainer(_LoggedOrdersAndLines):
 
         def rewrite() -> DataFrame:
             orders, lines = self.logged(spark, buckets)
-            fresh = None if orders is None or lines is None else self._fresh_rows(orders, lines)
+            fresh = self._fresh_rows(orders, lines)
             # Months the touched orders occupy now, and occupied before (from the order-month index,
             # read for the touched buckets only).
-            months = set()
-            if fresh is not None:
-                months |= {r[0] for r in fresh.select(ORDER_MONTH).distinct().collect()}
-            before = read_buckets(spark, index_path, buckets)
-            if before is not None:
-                months |= {r[0] for r in before.select(ORDER_MONTH).distinct().collect()}
+            before = read_buckets(spark, index_path, buckets, fresh.select("global_order_id", ORDER_MONTH, BUCKET).schema)
+            months = {r[0] for rows in (fresh, before) for r in rows.select(ORDER_MONTH).distinct().collect()}
             if not months:
                 return spark.createDataFrame([], "x int")
             in_months = F.col(ORDER_MONTH).isin([m for m in months if m is not None])
             if None in months:
                 in_months = in_months | F.col(ORDER_MONTH).isNull()
-            parts = []
-            if path_exists(spark, self.table):
-                existing = spark.read.parquet(self.table).where(in_months)
-                parts.append(existing.where(~F.col(BUCKET).isin(buckets) & F.col("global_order_id").isNotNull()))
-            if fresh is not None:
-                parts.append(fresh)
-            rows = parts[0]
-            for p in parts[1:]:
-                rows = rows.unionByName(p)
+            existing = read_table(spark, self.table, fresh.schema).where(in_months)
+            rows = existing.where(~F.col(BUCKET).isin(buckets) & F.col("global_order_id").isNotNull()).unionByName(fresh)
             present = {r[0] for r in rows.select(ORDER_MONTH).distinct().collect()}
             empty = [(m,) for m in months if m not in present]
             if empty:
@@ -203,6 +195,12 @@ class CurrentFactMaintainer(_LoggedOrdersAndLines):
             remove_path(spark, staged_path)
 
     def read(self, spark) -> DataFrame:
-        from conformant.plans.gold import FACT_COLUMNS
-
-        return spark.read.parquet(self.table).where(F.col("global_order_id").isNotNull()).select(FACT_COLUMNS)
+        """The fact, with the keys of those customers and products that are in the feeds by now."""
+        nothing = spark.createDataFrame([], self.landed)
+        columns = nothing.select(*[c for c in self.landed.names if c != KIND]).withColumn(BUCKET, F.lit(0))
+        schema = self._fresh_rows(columns.select(*ORDER_COLUMNS, BUCKET), columns.select(*[c for c in ORDER_ITEM_COLUMNS if c != "line_number"], BUCKET)).schema
+        fact = read_table(spark, self.table, schema).where(F.col("global_order_id").isNotNull())
+        for known, key, sk in ((self.customers, "global_customer_id", "customer_sk"), (self.products, "product_code", "product_sk")):
+            keys = known.where(F.col(key).isNotNull()).select(surrogate_key(key).alias("_sk")).distinct()
+            fact = fact.join(keys, F.col(sk) == F.col("_sk"), "left").withColumn(sk, F.col("_sk")).drop("_sk")
+        return fact.select(FACT_COLUMNS)

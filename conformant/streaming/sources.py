@@ -16,6 +16,7 @@ def feed_stream(
 
     Files named ``<feed>.parquet`` or ``<feed>-<anything>.parquet`` are picked
     up in arrival order; the schema is taken from the files present at start.
+    ``max_files_per_trigger`` bounds a micro-batch, such as a first run over a long history.
     """
     pattern = landed_pattern(feed)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema

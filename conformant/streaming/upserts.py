@@ -3,38 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from conformant.operators.dimensions import latest_rows
 from conformant.streaming.buckets import (
     BUCKET,
     DEFAULT_BUCKETS,
     bucket_of,
     overwrite_partitions,
     read_buckets,
+    read_table,
     remove_path,
     stage_once,
     touched_buckets,
 )
 
 
-def latest_rows(df: DataFrame, key: str, order_col: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per non-null key: the row with the greatest ``order_col``, taken whole.
-
-    Ties on ``order_col`` keep the largest remaining tuple, so identical rows
-    collapse and the choice is repeatable. The grouped ``max`` aggregates
-    partially before the shuffle, so a hot key never gathers in one task.
-    """
-    cols = list(columns or df.columns)
-    others = [c for c in cols if c not in (key, order_col)]
-    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.max(F.struct(order_col, *others)).alias("_row")
-    )
-    return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
-
-
 class LatestUpsert:
     """``foreachBatch`` handler merging batches into a bucketed latest-state table.
 
@@ -51,7 +38,7 @@ class LatestUpsert:
         self.n_buckets = n_buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, self.landed = batch.sparkSession, batch.schema
         staged_path = f"{self.staging}/batch={batch_id}"
         incoming = latest_rows(batch.select(self.columns), self.key, self.order_col).withColumn(
             BUCKET, bucket_of(self.key, self.n_buckets)
@@ -62,8 +49,8 @@ class LatestUpsert:
                 return
 
             def merged() -> DataFrame:
-                current = read_buckets(spark, self.table, buckets)
-                both = incoming if current is None else incoming.unionByName(current.select(incoming.columns))
+                current = read_buckets(spark, self.table, buckets, incoming.schema)
+                both = incoming.unionByName(current.select(incoming.columns))
                 return latest_rows(both, self.key, self.order_col, incoming.columns)
 
             staged, created = stage_once(spark, staged_path, merged)
@@ -74,8 +61,5 @@ class LatestUpsert:
             incoming.unpersist()
 
     def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.table).select(self.columns)
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        kinds = {f.name: f for f in self.landed}
+        return read_table(spark, self.table, StructType([kinds[c] for c in self.columns]))
