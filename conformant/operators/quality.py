@@ -9,7 +9,7 @@ failed rule, never only the first.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,42 +41,54 @@ def unique_violations(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 class RuleCheck:
     """One rule over one scope.
 
-    Either ``offending`` holds the offending rows (or repeated key values), or
-    ``base`` and ``condition`` describe a row rule: the rows of ``base`` where
-    ``condition`` holds. Row rules over the same base are counted together in
-    a single pass.
+    A row rule is broken by the rows of ``base`` where ``condition`` holds. With ``keys``, it is a uniqueness
+    rule, broken by each key value that several rows of ``base`` share (nulls are one value). All rules over the same
+    ``base`` are counted together in a single pass. ``fixed_count`` is for rules that need no rows.
     """
 
     rule: str
     scope: str
     severity: str
-    offending: DataFrame | None = None
     fixed_count: int | None = None
     base: DataFrame | None = None
     condition: Column | None = None
+    keys: tuple[str, ...] | tuple[Column, ...] = ()
 
     def rows(self) -> DataFrame | None:
-        if self.offending is not None:
-            return self.offending
-        if self.base is not None:
-            return self.base.where(self.condition)
-        return None
-
-    def count_frame(self) -> DataFrame:
-        """One-row frame (rule, scope, severity, violations)."""
-        return self.rows().agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(self.rule).alias("rule"), F.lit(self.scope).alias("scope"),
-            F.lit(self.severity).alias("severity"), "violations",
-        )
+        """The offending rows or repeated key values."""
+        if self.base is None:
+            return None
+        return unique_violations(self.base, self.keys) if self.keys else self.base.where(self.condition)
+
 
+def _table_report(base: DataFrame, checks: Sequence[RuleCheck]) -> DataFrame:
+    """All rules over one table counted in one pass over it, one output row per rule.
 
-def _row_rules_frame(base: DataFrame, checks: Sequence[RuleCheck]) -> DataFrame:
-    """All row rules over one base counted in one aggregate, one output row per rule."""
-    counts = base.agg(*[F.count_if(F.coalesce(c.condition, F.lit(False))).alias(f"c{i}") for i, c in enumerate(checks)])
+    Where keys must be unique, each row lists its values of all such keys, and the values are counted
+    together. The row's other broken rules go with the first value, so that they count once.
+    """
+    names = [f"c{i}" for i in range(len(checks))]
+    row_rules = [(n, c) for n, c in zip(names, checks, strict=True) if not c.keys]
+    values = [
+        F.struct(F.lit(n).alias("rule"), F.array(*[(F.col(k) if isinstance(k, str) else k).cast("string") for k in c.keys]).alias("key"))
+        for n, c in zip(names, checks, strict=True) if c.keys
+    ]
+    broken = [F.coalesce(c.condition, F.lit(False)).cast("long").alias(n) for n, c in row_rules]
+    if values:
+        listed = base.select(F.posexplode(F.array(*values)).alias("place", "value"), *broken)
+        table = listed.groupBy("value").agg(
+            F.count(F.lit(1)).alias("n_rows"), *[F.sum(F.when(F.col("place") == 0, F.col(n))).alias(n) for n, _ in row_rules]
+        )
+    else:
+        table = base.select(*broken)
+    counts = table.agg(*[
+        (F.count_if((F.col("value.rule") == n) & (F.col("n_rows") > 1)) if c.keys else F.coalesce(F.sum(n), F.lit(0))).alias(n)
+        for n, c in zip(names, checks, strict=True)
+    ])
     rows = F.array(*[
         F.struct(F.lit(c.rule).alias("rule"), F.lit(c.scope).alias("scope"),
-                 F.lit(c.severity).alias("severity"), F.col(f"c{i}").cast("long").alias("violations"))
-        for i, c in enumerate(checks)
+                 F.lit(c.severity).alias("severity"), F.col(n).cast("long").alias("violations"))
+        for n, c in zip(names, checks, strict=True)
     ])
     return counts.select(F.explode(rows).alias("r")).select("r.*")
 
@@ -84,12 +96,11 @@ def _row_rules_frame(base: DataFrame, checks: Sequence[RuleCheck]) -> DataFrame:
 def rule_report(spark, checks: Sequence[RuleCheck]) -> DataFrame:
     """All rule counts as one frame (rule, scope, severity, violations)."""
     fixed = [(c.rule, c.scope, c.severity, int(c.fixed_count)) for c in checks if c.fixed_count is not None]
-    frames = [c.count_frame() for c in checks if c.offending is not None]
     by_base: dict[int, list[RuleCheck]] = {}
     for c in checks:
         if c.base is not None:
             by_base.setdefault(id(c.base), []).append(c)
-    frames += [_row_rules_frame(group[0].base, group) for group in by_base.values()]
+    frames = [_table_report(group[0].base, group) for group in by_base.values()]
     if fixed:
         frames.append(spark.createDataFrame(fixed, RULE_REPORT_SCHEMA))
     out = frames[0]

@@ -144,18 +144,22 @@ def daily_sales_by_source(gold: GoldLayer) -> DataFrame:
 
 def payment_mix_by_source(gold: GoldLayer) -> DataFrame:
     """Orders and euro sales per shop and payment type; unmapped labels form one group."""
-    fact = gold.sales_lines()
-    grouped = fact.groupBy("source_system", "payment_type_sk").agg(
-        F.count_distinct("global_order_id").alias("n_orders"), exact_sum("amount_eur").alias("gross_amount_eur")
+    per_order = gold.sales_lines().groupBy("source_system", "payment_type_sk", "global_order_id").agg(
+        F.sum(cents("amount_eur")).alias("_amount")
     )
-    shop_orders = fact.groupBy("source_system").agg(F.count_distinct("global_order_id").alias("_shop_orders"))
+    by_payment, by_shop = ["source_system", "payment_type_sk"], ["source_system"]
+    grouped = per_order.groupingSets([by_payment, by_shop], *by_payment).agg(
+        F.grouping("payment_type_sk").alias("_whole_shop"),
+        F.count_distinct("global_order_id").alias("n_orders"),
+        F.sum("_amount").cast("double").alias("gross_amount_eur"),
+    )
+    shop_orders = F.max(F.when(F.col("_whole_shop") == 1, F.col("n_orders"))).over(Window.partitionBy("source_system"))
+    shares = grouped.withColumn("order_share", F.col("n_orders") / shop_orders).where(F.col("_whole_shop") == 0)
     names = F.broadcast(gold.dim_payment_type.where(F.col("payment_type_code").isNotNull()).select(
         "payment_type_sk", "payment_type_name"
     ))
-    out = grouped.join(names, "payment_type_sk", "left").join(shop_orders, "source_system", "inner")
-    return out.select(
-        "source_system", "payment_type_name", "n_orders", "gross_amount_eur",
-        (F.col("n_orders") / F.col("_shop_orders")).alias("order_share"),
+    return shares.join(names, "payment_type_sk", "left").select(
+        "source_system", "payment_type_name", "n_orders", "gross_amount_eur", "order_share"
     )
 
 

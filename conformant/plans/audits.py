@@ -23,7 +23,6 @@ from conformant.operators.quality import (
     date_order_violations,
     format_violations,
     rule_report,
-    unique_violations,
 )
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.retail import (
@@ -146,14 +145,12 @@ def orphan_order_lines(silver: SilverLayer) -> DataFrame:
 
 def lines_unknown_product(silver: SilverLayer) -> DataFrame:
     """Product codes sold in lines that no product list contains."""
-    flagged = flag_known(
-        silver.lines.select("source_system", "product_code", "quantity"),
-        silver.products.select("product_code"), "product_code",
-    )
-    return flagged.where(~F.col("_known")).groupBy("source_system", "product_code").agg(
+    sold = silver.lines.groupBy("source_system", "product_code").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).cast("long").alias("total_quantity"),
     )
+    flagged = flag_known(sold, silver.products.select("product_code"), "product_code").where(~F.col("_known"))
+    return flagged.select("source_system", "product_code", "n_lines", "total_quantity")
 
 
 def geo_region_conflicts(silver: SilverLayer) -> DataFrame:
@@ -291,8 +288,7 @@ def rule_checks(feeds: RetailFeeds, silver: SilverLayer) -> list[RuleCheck]:
     """Every data-quality rule of the raw-to-Silver job, per shop and globally.
 
     Absent required columns are counted and then read as null, so that all other
-    rules are reported too. Row rules over one table share a single counting pass; each uniqueness
-    rule is one aggregation of its key.
+    rules are reported too. All rules over one table share a single counting pass.
     """
     checks: list[RuleCheck] = []
     absent = 0
@@ -320,23 +316,23 @@ def rule_checks(feeds: RetailFeeds, silver: SilverLayer) -> list[RuleCheck]:
             RuleCheck("product_code_format", s, ERROR, base=prods,
                       condition=~matches_exactly(prod_code, PRODUCT_CODE_PATTERN)),
             RuleCheck("gov_id_format", s, ERROR, base=custs, condition=~matches_exactly(gov, GOV_ID_PATTERN)),
-            RuleCheck("category_code_unique", s, ERROR, unique_violations(cats, [cat_code])),
-            RuleCheck("product_code_unique", s, ERROR, unique_violations(prods, [prod_code])),
-            RuleCheck("customer_id_unique", s, ERROR, unique_violations(custs, [cust_id])),
-            RuleCheck("gov_id_unique", s, ERROR, unique_violations(custs, [gov])),
-            RuleCheck("order_id_unique", s, ERROR, unique_violations(raw_orders, [order_id])),
+            RuleCheck("category_code_unique", s, ERROR, base=cats, keys=(cat_code,)),
+            RuleCheck("product_code_unique", s, ERROR, base=prods, keys=(prod_code,)),
+            RuleCheck("customer_id_unique", s, ERROR, base=custs, keys=(cust_id,)),
+            RuleCheck("gov_id_unique", s, ERROR, base=custs, keys=(gov,)),
+            RuleCheck("order_id_unique", s, ERROR, base=raw_orders, keys=(order_id,)),
             RuleCheck("order_before_ship", s, ERROR, base=orders,
                       condition=in_shop & (F.col("order_date") > F.col("ship_date"))),
             RuleCheck("ship_delay", s, WARNING, base=orders,
                       condition=in_shop & (F.col("delay_days") > MAX_SHIP_DELAY_DAYS)),
         ]
     checks += [
-        RuleCheck("category_code_unique", "ALL", ERROR, unique_violations(silver.categories, ["category_code"])),
-        RuleCheck("product_code_unique", "ALL", ERROR, unique_violations(silver.products, ["product_code"])),
-        RuleCheck("global_customer_id_unique", "ALL", ERROR, unique_violations(silver.customers, ["global_customer_id"])),
-        RuleCheck("global_order_id_unique", "ALL", ERROR, unique_violations(silver.orders, ["global_order_id"])),
-        RuleCheck("line_key_unique", "ALL", ERROR, unique_violations(silver.order_items, ["order_id", "line_number"])),
-        RuleCheck("quantity_present", "ALL", ERROR, base=silver.lines, condition=F.col("quantity").isNull()),
+        RuleCheck("category_code_unique", "ALL", ERROR, base=silver.categories, keys=("category_code",)),
+        RuleCheck("product_code_unique", "ALL", ERROR, base=silver.products, keys=("product_code",)),
+        RuleCheck("global_customer_id_unique", "ALL", ERROR, base=silver.customers, keys=("global_customer_id",)),
+        RuleCheck("global_order_id_unique", "ALL", ERROR, base=orders, keys=("global_order_id",)),
+        RuleCheck("line_key_unique", "ALL", ERROR, base=silver.order_items, keys=("order_id", "line_number")),
+        RuleCheck("quantity_present", "ALL", ERROR, base=silver.order_items, condition=F.col("quantity").isNull()),
     ]
     return checks
 
