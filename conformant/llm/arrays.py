@@ -51,11 +51,17 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_string()).cast(pa.large_binary()).to_pylist()]
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in runs of at most ``rows``, to bound the arrays made of them."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in runs of at most ``rows`` and ``size`` bytes, to bound the arrays made of them. A longer row is a run of its own."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        waiting = [batch]
+        while waiting:
+            run = waiting.pop()
+            half = run.num_rows // 2
+            if run.num_rows > rows or half and run.nbytes > size:
+                waiting += [run.slice(half), run.slice(0, half)]
+            elif run.num_rows:
+                yield run
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[bytes, int]]:

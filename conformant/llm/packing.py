@@ -1,6 +1,6 @@
 """Pack documents into training sequences of bounded length, by rounds of best-fit.
 
-Each partition packs its own pieces, largest first, each into the fullest sequence that still has room. Sequences that come
+Each partition packs its own pieces, some 20,000 at a time: largest first, each into the fullest sequence that still has room. Sequences that come
 out nearly full are done. The others become items themselves: fewer and larger groups of them are packed again, until
 one group is left. No task ever sees more than its own share.
 """
@@ -83,19 +83,29 @@ def _pack(most: int, turn: int, last: bool) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        rows = [r for batch in batches for r in batch.to_pylist()]
-        if turn == 0:
-            rows = [{"used": r["length"], "items": [r | {"offset": 0}]} for r in rows]
         number = (turn << 56) + (TaskContext.get().partitionId() << 32)
-        out = []
-        for own in best_fit([r["used"] for r in rows], most):
-            used, items = 0, []
-            for i in own:
-                items += [x | {"offset": x["offset"] + used} for x in rows[i]["items"]]
-                used += rows[i]["used"]
-            out.append({"sequence_id": number + len(out), "used": used, "done": last or used >= NEARLY_FULL * most, "items": items})
-        for start in range(0, len(out), GROUP):
-            yield pa.RecordBatch.from_pylist(out[start : start + GROUP], schema=_BIN_ARROW)
+
+        def packed(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+            nonlocal number
+            out = []
+            for own in best_fit([r["used"] for r in rows], most):
+                used, items = 0, []
+                for i in own:
+                    items += [x | {"offset": x["offset"] + used} for x in rows[i]["items"]]
+                    used += rows[i]["used"]
+                out.append({"sequence_id": number, "used": used, "done": last or used >= NEARLY_FULL * most, "items": items})
+                number += 1
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=_BIN_ARROW)
+
+        waiting: list[dict] = []
+        for batch in batches:
+            rows = batch.to_pylist()
+            waiting += rows if turn else [{"used": r["length"], "items": [r | {"offset": 0}]} for r in rows]
+            if len(waiting) >= 2 * GROUP:
+                yield from packed(waiting)
+                waiting = []
+        yield from packed(waiting)
 
     return pack
 

@@ -18,7 +18,7 @@ from conformant.llm.arrays import hash_powers, mix
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 500_000
 EDGE_POINT = 0x110000
 
 
@@ -112,7 +112,10 @@ class Encoder:
         hashes, first, places = np.unique(mix((sums[ends - 1] - sums[starts - 1]) * powers[1][starts]), return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_PIECES:
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        near = np.searchsorted(self.hashes, hashes)
+        known = near < len(self.hashes)
+        known[known] = self.hashes[near[known]] == hashes[known]
+        new = np.flatnonzero(~known)
         if len(new):
             self._learn(hashes[new], [joined[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
 
