@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conformant.plans import analytics, audits, reports
+from conformant.plans import analytics, audits, identities, order_insights, reports
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold import GoldLayer
 from conformant.plans.silver import SilverLayer
@@ -266,6 +266,22 @@ def product_price_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.product_price_drift(open_silver(spark, feed_dir))
 
 
+def delivery_performance_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return order_insights.delivery_performance_by_region(open_silver(spark, feed_dir))
+
+
+def orders_customer_as_of(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return order_insights.orders_customer_as_of(open_silver(spark, feed_dir))
+
+
+def products_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return order_insights.products_bought_together(open_silver(spark, feed_dir))
+
+
+def customer_identity_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return identities.customer_identity_groups(open_silver(spark, feed_dir))
+
+
 # Batch jobs
 
 
@@ -289,3 +305,15 @@ def gold_build(spark: SparkSession, feed_dir: str) -> DataFrame:
     base = work_dir(spark, "warehouse")
     write_silver_tables(open_silver(spark, feed_dir), f"{base}/silver")
     return run_gold_build(spark, f"{base}/silver", f"{base}/gold")
+
+
+def gold_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the Silver and Gold tables of the feeds, then audit the Gold tables as written."""
+    from conformant.plans.gold_audit import audit_gold_tables
+    from conformant.plans.jobs import run_gold_build, write_silver_tables
+    from conformant.session import work_dir
+
+    base = work_dir(spark, "warehouse")
+    write_silver_tables(open_silver(spark, feed_dir), f"{base}/silver")
+    run_gold_build(spark, f"{base}/silver", f"{base}/gold")
+    return audit_gold_tables(spark, f"{base}/silver", f"{base}/gold")
