@@ -4,13 +4,16 @@ Four kinds of data are found by their form: emails, IP addresses, payment cards
 entity. Words beside one may identify it just as well, such as a name that hardly occurs elsewhere. The corpus tells: a
 term's disclosure of an entity is their pointwise mutual information as a share of all the information in the entity. 0 means that
 the term says nothing, and 1 that it is never seen without the entity. Above one threshold a term is
-generalised, above a higher one removed. A pair counts only if different passages show it, so one passage and its copies prove nothing.
+generalised, above a higher one removed, wherever it stands in the corpus. A pair counts only if different documents show it; a document and its
+near copies are one, so they prove nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conformant.llm.arrays import MARKS, slices, texts_of, word_hashes
+from conformant.llm.near_duplicates import near_duplicates
 from conformant.sources.sinks import stored
 
 #: In the order in which spans that begin at one place are listed.
 KINDS = ("email", "ip", "card", "phone", "term", "hint")
 NEAR_CHARS, NEAR_WORDS = 120, 5
 COUNTED_WORDS = 4_000_000
+#: Words whose hashes share no slot with a disclosing term needn't be joined with these terms. A power of two.
+SLOTS = 1 << 22
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -70,49 +76,84 @@ def find_data(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def _neighbours(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Whole words of the same line just before and after a span."""
-    low = max(text.rfind("\n", 0, start) + 1, start - NEAR_CHARS)
+    """Whole words just before and after a span, also on other lines: a signature often puts the name above the address."""
+    low = max(0, start - NEAR_CHARS)
     words = [m.span() for m in _WORD.finditer(text, low, start)]
-    if words and low and words[0][0] == low and text[low - 1] != "\n":
+    if words and low and words[0][0] == low:
         words = words[1:]  # it may begin further to the left
     yield from words[-NEAR_WORDS:]
-    high = text.find("\n", end)
-    high = min(len(text) if high < 0 else high, end + NEAR_CHARS)
+    high = min(len(text), end + NEAR_CHARS)
     words = [m.span() for m in _WORD.finditer(text, end, high)]
-    if words and words[-1][1] == high and high < len(text) and text[high] != "\n":
+    if words and words[-1][1] == high and high < len(text):
         words = words[:-1]
     yield from words[:NEAR_WORDS]
 
 
+def _outside(places: Iterable[tuple[int, int]], found: list[tuple[int, int, int, str]]) -> list[tuple[int, int]]:
+    """The places that overlap none of the found data."""
+    starts, ends = [x[0] for x in found], list(accumulate((x[2] for x in found), max))
+    return [(a, b) for a, b in places if not (i := bisect_left(starts, b)) or ends[i - 1] <= a]
+
+
+_NEAR = pa.struct([("entity", pa.int64()), ("term", pa.int64())])
 _SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
-_NEAR = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("passage", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-_FOUND = "spans array<struct<start: bigint, kind: int, end: bigint>>, near array<struct<entity: bigint, term: bigint, passage: bigint, start: bigint, end: bigint>>"
+_PLACE = pa.struct([("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+_HELD = "row long, copy long, text string, near array<struct<entity: bigint, term: bigint>>"
+_FOUND = "row long, doc_id long, spans array<struct<start: bigint, kind: int, end: bigint>>, places array<struct<term: bigint, start: bigint, end: bigint>>"
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with words beside an entity, and these pairs."""
     from pyspark import TaskContext
 
     row = TaskContext.get().partitionId() << 33
     for batch in slices(batches):
-        spans, near, words = [], [], []
+        rows, copies, texts, near, words = [], [], [], [], []
         for text in batch.column("text").to_pylist():
-            found = find_data(text or "")
-            spans.append([{"start": s, "kind": k, "end": e} for s, k, e, _ in found])
-            own = []
+            row += 1
+            found, own = find_data(text or ""), []
             for s, k, e, value in found:
                 entity = xxhash.xxh3_64_intdigest(f"{k}:{value}".encode()) - 2**63
-                places = [(a, b) for a, b in _neighbours(text, s, e) if not any(a < y and x < b for x, _, y, _ in found)]
-                passage = xxhash.xxh3_64_intdigest(" ".join(text[a:b] for a, b in places).lower().encode("utf-8", "replace")) - 2**63
-                own += [{"entity": entity, "passage": passage, "start": a, "end": b} for a, b in places]
+                places = _outside(_neighbours(text, s, e), found)
+                own += [{"entity": entity} for _ in places]
                 words += [text[a:b].encode("utf-8", "replace") for a, b in places]
-            near.append(own)
+            if own:
+                rows.append(row)
+                copies.append(xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63)
+                texts.append(text)
+                near.append(own)
         hashes = iter(word_hashes(words, MARKS)[0].view(np.int64).tolist())
         for own in near:
             for x in own:
                 x["term"] = next(hashes)
-        rows = np.arange(row, row + batch.num_rows)
-        row += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(rows), batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(near, pa.list_(_NEAR))], names=["row", "doc_id", "spans", "near"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(copies, pa.int64()), pa.array(texts, pa.string()), pa.array(near, pa.list_(_NEAR))], names=["row", "copy", "text", "near"])
+
+
+def _find(slots: np.ndarray):
+    """Find each text's data, and its words whose hashes fall into one of the ``slots``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        row, any_slot = TaskContext.get().partitionId() << 33, slots.any()
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            data = [find_data(text or "") for text in texts]
+            spans = [[{"start": s, "kind": k, "end": e} for s, k, e, _ in found] for found in data]
+            places: list[list[dict]] = [[] for _ in texts]
+            if any_slot:
+                hashes, counts = word_hashes(texts_of(batch.column("text")), MARKS)
+                hits, ends = np.flatnonzero(slots[hashes & np.uint64(SLOTS - 1)]), np.cumsum(counts)
+                owners = np.searchsorted(ends, hits, side="right")
+                for i in np.unique(owners).tolist():
+                    own, words = hits[owners == i], [m.span() for m in _WORD.finditer(texts[i])]
+                    terms = {words[at]: term for at, term in zip((own - ends[i] + counts[i]).tolist(), hashes[own].view(np.int64).tolist(), strict=True)}
+                    places[i] = [{"term": terms[x], "start": x[0], "end": x[1]} for x in _outside(terms, data[i])]
+            rows = np.arange(row, row + batch.num_rows)
+            row += batch.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array(rows), batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(places, pa.list_(_PLACE))], names=["row", "doc_id", "spans", "places"])
+
+    return find
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +176,7 @@ def disclosing_terms(near: DataFrame, words: DataFrame, least: float, passages:
     """Pairs of ``entity`` and ``term`` whose ``disclosure`` is at least ``least``.
 
     Args:
-        near: A row for each term beside an entity: ``entity``, ``term`` and ``passage``.
+        near: A row for each term beside an entity: ``entity``, ``term`` and ``passage``, the document without regard to copies.
         words: ``term`` and ``n``, parts of the number of times that each term occurs in the corpus.
         passages: Pairs seen in fewer different passages are left out.
     """
@@ -150,25 +191,40 @@ def disclosing_terms(near: DataFrame, words: DataFrame, least: float, passages:
     return measured.filter(F.col("disclosure") >= least).select("entity", "term", "disclosure")
 
 
+def _by_document(held: DataFrame, passages: int) -> DataFrame:
+    """``entity``, ``term`` and ``passage`` of each pair in ``held``. Only texts that may decide about a pair are compared for near copies."""
+    near = held.select("row", "copy", F.inline("near"))
+    often = near.select("entity", "term", "copy").distinct().groupBy("entity", "term").count().filter(F.col("count") >= passages)
+    deciding = stored(near.join(often, ["entity", "term"], "left_semi").select("row").distinct(), "deciding-texts")
+    texts = held.join(deciding, "row", "left_semi").select(F.col("row").alias("doc_id"), "text")
+    groups = near_duplicates(texts, share=1, of=2, shingle_words=2)  # also copies with many edits
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    return stored(near.join(groups, "row", "left").select("entity", "term", F.coalesce("component_id", "copy").alias("passage")), "pairs-by-document")
+
+
 def find_personal_data(docs: DataFrame, generalise: float = 0.6, remove: float = 0.8, passages: int = 3) -> DataFrame:
     """Find all personal data in whole texts.
 
     Args:
         docs: ``doc_id`` and ``text``; further columns are ignored. A null text is empty. Each row is a text of its own.
-        generalise: Terms that disclose at least this share of an entity beside them are found as ``hint``.
+        generalise: Terms that disclose at least this share of an entity are found as ``hint``, in all texts.
         remove: Terms that disclose at least this share are found as ``term``.
-        passages: Different passages in which a term must stand beside an entity.
+        passages: Different documents in which a term must stand within ``NEAR_WORDS`` words of an entity; near copies count once.
 
     Returns:
         For each row ``doc_id`` and ``spans``: ``start``, ``kind`` (its place in ``KINDS``) and ``end``, in code points,
         by start and kind.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = stored(docs.mapInArrow(_find, f"row long, doc_id long, {_FOUND}"), "personal-data")
-    near = found.select("row", F.inline("near"))
+    held = stored(docs.mapInArrow(_hold, _HELD), "entity-texts")
     words = stored(docs.select("text").mapInArrow(_count_words, "term long, n long"), "word-counts")
-    terms = stored(disclosing_terms(near, words, generalise, passages), "disclosing-terms")
-    strongest = near.join(terms, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    near = _by_document(held, passages)
+    terms = disclosing_terms(near, words, generalise, passages).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    terms = stored(terms, "disclosing-terms")
+    slots = np.zeros(SLOTS, bool)
+    slots[terms.select(F.col("term").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).distinct().toArrow().column("slot").to_numpy()] = True
+    found = stored(docs.mapInArrow(_find(slots), _FOUND), "personal-data")
+    strongest = found.select("row", F.inline("places")).join(terms, "term")
     kind = F.when(F.col("disclosure") >= remove, KINDS.index("term")).otherwise(KINDS.index("hint"))
     more = strongest.groupBy("row").agg(F.collect_list(F.struct("start", kind.alias("kind"), "end")).alias("more"))
     spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "more")))

@@ -20,6 +20,23 @@ def test_terms_that_give_an_entity_away_go_too(spark):
     assert all(cleaned[i] == t for i, t in texts[6:])
 
 
+def test_terms_go_wherever_they_stand(spark):
+    # "Zyx" and the address are made up; they always form the same signature, on two lines
+    signed = [(i, f"{sentence(20, i)}\nZyx\nzed@example.com\n{sentence(20, 100 + i)}\nso said zyx") for i in range(6)]
+    texts = [*signed, (6, f"{sentence(9, 6)} Zyx, {sentence(9, 7)}")] + [(i, sentence(30, i)) for i in range(10, 60)]
+    docs = documents(spark, texts)
+    cleaned = {r.doc_id: r.text for r in sanitise(docs, find_personal_data(docs)).collect()}
+    assert cleaned == {i: t.replace("Zyx", "[term]").replace("zyx", "[term]").replace("zed@example.com", "[email]") for i, t in texts}
+
+
+def test_near_copies_of_a_document_prove_nothing(spark):
+    # a made-up address in near copies of one text
+    texts = [(i, f"{sentence(80, 1)} Zyx zed@example.com {sentence(80, 2)} {i}") for i in range(6)] + [(i, sentence(30, i)) for i in range(10, 60)]
+    docs = documents(spark, texts)
+    cleaned = {r.doc_id: r.text for r in sanitise(docs, find_personal_data(docs)).collect()}
+    assert cleaned == {i: t.replace("zed@example.com", "[email]") for i, t in texts}
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD)
     rows = find_personal_data(docs).select(spans_text("spans").alias("s")).collect()
