@@ -3,8 +3,8 @@
 Each paragraph (line) is hashed to a wide vector of numbers, and a text's fingerprint is the sum of its paragraphs' vectors, modulo a
 power of two. So the order of paragraphs doesn't matter, and a paragraph is inserted or deleted by adding or subtracting
 its vector, without the rest of the text. The first ``EXACT`` numbers tell whether two texts have the same paragraphs. The
-others tell how much two texts share: each sentence of a paragraph adds a random bit to each of 64 sums, and sentences that both texts have
-pull these sums the same way.
+others tell how much two texts share: each run of four words of a paragraph adds a random bit to each of 64 sums, and runs that both texts
+have pull these sums the same way. In scripts without spaces, characters stand for words.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ EXACT = 16
 SKETCH = 32  # each number holds two sums of bits
 LOW = (1 << 32) - 1
 TWO_BITS = (1 << 32) + 1
+WINDOW = 4
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+#: A character of a script without spaces, or a word; long ones in parts.
+_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,16}}"
 BUCKET_ROWS = 1000
 GROUP_BUCKETS = 10_000
 
@@ -35,15 +39,23 @@ def _shifted(value: Column, bits: Column) -> Column:
     return F.call_function("shiftrightunsigned", value, bits)
 
 
+def _windows(paragraph: Column) -> Column:
+    """Hashes of all runs of ``WINDOW`` words; a shorter paragraph is one run, a blank one none."""
+    words = F.transform(F.regexp_extract_all(paragraph, F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    run = lambda own, i: F.xxhash64(*[F.get(own, i + k) for k in range(WINDOW)])
+    runs = lambda own: F.transform(F.sequence(F.lit(0), F.greatest(F.size(own) - WINDOW, F.lit(0))), lambda i: run(own, i))
+    return _with(words, lambda own: F.when(F.size(own) > 0, runs(own)).otherwise(F.array().cast("array<long>")))
+
+
 def fingerprint(text: Column) -> Column:
     """A text's fingerprint as an array of whole numbers; a null text is an empty one, which has one empty paragraph."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.transform(F.split(text, "\n"), lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
     places = F.sequence(F.lit(0), F.lit(EXACT - 1))
     exact = _with(paragraphs, lambda own: F.transform(places, lambda i: _sum(own, lambda p: F.xxhash64(p["a"], p["b"], i).bitwiseAND(F.lit(LOW))).bitwiseAND(F.lit(LOW))))
-    sentences = F.transform(F.filter(F.split(text, r"[\n.!?]+"), lambda s: s != ""), lambda s: F.xxhash64(s))
+    windows = F.flatten(F.transform(F.split(text, "\n"), _windows))
     bits = F.sequence(F.lit(0), F.lit(SKETCH - 1))
-    sketch = _with(sentences, lambda own: F.concat(F.array(F.size(own).cast("long")), F.transform(bits, lambda bit: _sum(own, lambda h: _shifted(h, bit).bitwiseAND(F.lit(TWO_BITS))))))
+    sketch = _with(windows, lambda own: F.concat(F.array(F.size(own).cast("long")), F.transform(bits, lambda bit: _sum(own, lambda h: _shifted(h, bit).bitwiseAND(F.lit(TWO_BITS))))))
     return F.concat(exact, sketch)
 
 
@@ -69,7 +81,7 @@ def _pulls(print_: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """About which share of two texts' sentences is common, from their fingerprints: 1 for the same paragraphs, 0 for nothing."""
+    """About which share of two texts' runs of words is common, from their fingerprints: 1 for the same paragraphs, 0 for nothing."""
     product = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, z: total + z)
     pair = _with(F.struct(_pulls(a).alias("a"), _pulls(b).alias("b")), lambda p: F.struct(product(p["a"], p["b"]).alias("ab"), (product(p["a"], p["a"]) * product(p["b"], p["b"])).alias("aabb")))
     shared = _with(pair, lambda p: F.when(p["aabb"] > 0, F.least(F.greatest(p["ab"] / F.sqrt(p["aabb"]), F.lit(0.0)), F.lit(1.0))).otherwise(0.0))

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from conformant.llm.fingerprints import as_text, deleted, edited_fingerprints, fingerprint, inserted, likeness, with_next
-from tests.llm.rows import ODD, documents
+from tests.llm.rows import ODD, documents, sentence
 
 
 def test_paragraphs_add_up_in_any_order(spark):
@@ -31,6 +31,14 @@ def test_likeness_follows_the_shared_half(spark):
     assert all(len(r.edited) in range(r.n_chars - 3, r.n_chars + 1) for r in rows)
 
 
+def test_likeness_needs_no_sentence_marks(spark):
+    # made-up texts of one line: words without a mark, and Chinese characters without spaces
+    words = [(i, sentence(300, i)) for i in range(10)]
+    unspaced = [(i, "".join(chr(0x4E00 + (i * 7919 + j * j * 31) % 20000) for j in range(400))) for i in range(10, 20)]
+    rows = edited_fingerprints(documents(spark, words + unspaced)).collect()
+    assert all(0.2 < r.near_edited < 0.8 for r in rows) and sum(r.near_next for r in rows) / 20 < 0.15
+
+
 def test_odd_rows(spark):
     rows = edited_fingerprints(documents(spark, ODD)).collect()
     assert sorted((r.doc_id or 0, r.n_chars) for r in rows) == sorted((i or 0, len(t or "")) for i, t in ODD)
