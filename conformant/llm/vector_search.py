@@ -28,20 +28,26 @@ STEP = 4
 _INDEX = "size int, shard int, levels array<binary>, members array<binary>, vectors binary, ids binary, ends binary"
 
 
-def _link(vectors: np.ndarray, links: int) -> np.ndarray:
-    """Flat array of ``2 * links`` neighbours for each vector, -1 where there are fewer."""
+def _link(vectors: np.ndarray, extra: np.ndarray, links: int) -> np.ndarray:
+    """Flat array of ``2 * links`` neighbours for each vector, -1 where there are fewer.
+
+    ``extra`` is each vector's place in the extra dimension. Distances are taken from differences in double precision: one very long vector
+    makes these places huge, and products of them would drown the differences between all other vectors.
+    """
     n, want = len(vectors), min(CANDIDATES, len(vectors) - 1)
     chosen = np.full((n, 2 * links), -1, np.int32)
     if not want:
         return chosen
+    square = (vectors**2).sum(axis=1)
     for a in range(0, n, 512):
         own = vectors[a : a + 512]
-        near = own @ vectors.T
+        near = own @ vectors.T - (square[a : a + 512, None] + square + (extra[a : a + 512, None] - extra) ** 2) / 2
         near[np.arange(len(own)), np.arange(a, a + len(own))] = -np.inf
         best = np.argpartition(-near, want - 1, axis=1)[:, :want]
         best = np.take_along_axis(best, np.argsort(-np.take_along_axis(near, best, 1), axis=1, kind="stable"), 1)
         score = np.take_along_axis(near, best, 1)
-        among = vectors[best] @ vectors[best].transpose(0, 2, 1)
+        high, long = extra[best], square[best]
+        among = vectors[best] @ vectors[best].transpose(0, 2, 1) - (long[:, :, None] + long[:, None] + (high[:, :, None] - high[:, None]) ** 2) / 2
         kept = np.zeros(best.shape, bool)
         for j in range(want):  # keep a candidate unless a kept one is nearer to it than this vector
             kept[:, j] = ((among[:, j, :j] < score[:, j, None]) | ~kept[:, :j]).all(axis=1) & (kept.sum(axis=1) < links)
@@ -68,11 +74,11 @@ def _build(table: pa.Table) -> pa.Table:
     vectors, ends = raw[starts], np.append(starts[1:], len(ids))
 
     square = (vectors**2).sum(axis=1)
-    level = np.hstack([vectors, np.sqrt(np.maximum(square.max() - square, 0))[:, None]]).astype(np.float32)
+    extra = np.sqrt(square.max() - square)
     random, members = np.random.default_rng(shard), np.arange(len(vectors), dtype=np.int32)
     levels, parts = [], []
     while True:
-        levels.append(_link(level[members], LINKS).tobytes())
+        levels.append(_link(vectors[members], extra[members], LINKS).tobytes())
         parts.append(members.tobytes())
         if len(members) <= LINKS:
             break

@@ -23,6 +23,17 @@ def test_finds_nearly_all_of_the_nearest(spark):
     assert hits / 3000 >= 0.95
 
 
+def test_one_very_long_vector_spoils_no_others(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 24)).astype(np.float32)
+    vectors[7] *= 100_000
+    rows = _search(spark, [(i, v.tolist()) for i, v in enumerate(vectors)], 10)
+    exact, hits = vectors.astype(float), 0
+    for q in range(0, 3000, 10):
+        order = np.argsort(-(exact * exact[q]).sum(axis=1))
+        hits += len({r.vec_id for r in rows if r.query_id == q} & set(order[order != q][:10].tolist()))
+    assert hits / 3000 >= 0.9
+
+
 def test_few_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, None), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]), (7, [-1.0, 0.0]), (10, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (11, [])]
