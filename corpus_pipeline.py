@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conformant.llm.line_dedup import drop_repeated_lines, index_lines
@@ -46,12 +46,17 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies. Rows without ``doc_id`` stay."""
-    copies = stored(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "near-copies")
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    first = Window.partitionBy("doc_id", "_unnamed").orderBy(F.xxhash64("text"))
-    left = docs.join(copies, "doc_id", "left_anti").withColumn("_unnamed", unnamed).withColumn("_first", F.row_number().over(first))
-    return left.filter("_first = 1").select(*docs.columns)
+    """One document of each group of near copies, that with the smallest ``doc_id``. Different texts with one ``doc_id`` are different documents.
+
+    Rows without ``doc_id`` stay.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    named = numbered.filter(F.col("doc_id").isNotNull())
+    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = stored(groups.join(named.select("_row", "doc_id"), "_row"), "near-copies")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    copies = groups.select("_row").join(first, "_row", "left_anti")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,3 +30,9 @@ def test_every_stage_decides_and_keeps_the_columns(spark, tmp_path):
     assert set(left[1]) == set(left[0])
     assert {300, 301, 302} & set(left[2]) == {300} and left[2].count(4) == 1 and {i for i, _ in clean} <= set(left[2])
     assert corpus_pipeline.run(spark, folder).filter("piece = 0").count() == len(left[3])
+
+
+def test_different_texts_with_one_id_are_not_lost(spark):
+    texts = [(5, f"{sentence(60, 1)} end"), (5, sentence(60, 2)), (1, sentence(60, 1)), (9, sentence(60, 3)), (9, sentence(60, 4))]
+    left = corpus_pipeline.drop_near_copies(spark, documents(spark, texts), "").collect()
+    assert {(r.doc_id, r.text) for r in left} == set(texts[1:]) and len(left) == 4
