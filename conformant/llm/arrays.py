@@ -130,3 +130,13 @@ def pack_numbers(values: np.ndarray) -> bytes:
 def unpack_numbers(data: bytes) -> np.ndarray:
     """The numbers that ``pack_numbers`` packed, as int64."""
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().astype(np.int64)
+
+
+def pack_totals(values: np.ndarray) -> bytes:
+    """Whole numbers of any size as byte planes; those of small numbers are mostly zeros, which compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_totals(data: bytes) -> np.ndarray:
+    """The numbers that ``pack_totals`` packed."""
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()

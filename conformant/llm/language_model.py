@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conformant.llm.arrays import mix, pack_numbers, pack_sorted, slices, texts_of, unpack_numbers, unpack_sorted, word_hashes
+from conformant.llm.arrays import mix, pack_numbers, pack_sorted, pack_totals, slices, texts_of, unpack_numbers, unpack_sorted, unpack_totals, word_hashes
 from conformant.sources.sinks import stored
 
 BLOCK_TOKENS = 2_000_000
@@ -134,7 +134,7 @@ def _answer(table: pa.Table) -> pa.Table:
         for r, k in zip(own, keys, strict=True):
             mine = places[at : at + len(k)]
             at += len(k)
-            out.append((r["block"], r["kind"], r["part"], level, pack_numbers(np.minimum(total[mine], 2**32 - 1)), pack_numbers(np.minimum((total - deleted)[mine], 2**32 - 1)) if r["kind"] == DELETED else None, None, None))
+            out.append((r["block"], r["kind"], r["part"], level, pack_totals(total[mine]), pack_totals((total - deleted)[mine]) if r["kind"] == DELETED else None, None, None))
     return pa.Table.from_batches([_batch(out, _ANSWER_ARROW)])
 
 
@@ -147,7 +147,7 @@ def _estimates(block: dict, answers: list[dict], order: int, column: str, tokens
         _, places = np.unique(grams[counted], return_inverse=True)
         own = sorted((a for a in answers if a["level"] == level), key=lambda a: a["part"])
         at = np.zeros(len(grams), np.int64)
-        at[counted] = np.concatenate([unpack_numbers(a[column]) for a in own])[places]
+        at[counted] = np.concatenate([unpack_totals(a[column]) for a in own])[places]
         seen.append(at)
     count = seen[0][token]
     base = (count + SMOOTHING) / (tokens + SMOOTHING * (types + 1))

@@ -1,10 +1,13 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from conformant.llm.language_model import interpolated_scores
+from conformant.llm.arrays import pack_numbers, pack_sorted, unpack_totals
+from conformant.llm.language_model import TRAINED, _answer, interpolated_scores
 from tests.llm.rows import ODD, documents
 
 
@@ -32,3 +35,11 @@ def test_no_documents_and_no_training_documents(spark):
     assert interpolated_scores(none, F.lit(False), F.lit(False)).count() == 0
     rows = interpolated_scores(documents(spark, [(1, "a b")]), F.lit(True), F.lit(False)).collect()
     assert [(r.n_known, r.train_tokens) for r in rows] == [(0, 0)]
+
+
+def test_counts_beyond_32_bits_add_up():
+    key, count = np.array([12345], np.uint64), np.array([4_000_000_000])
+    rows = [{"part": 0, "block": b, "kind": TRAINED, "level": 2, "keys": pack_sorted(key), "counts": pack_numbers(count)} for b in (1, 2)]
+    answers = _answer(pa.Table.from_pylist(rows)).to_pylist()
+    totals = [unpack_totals(x).tolist() for a in answers for x in a.values() if isinstance(x, bytes)]
+    assert totals == [[8_000_000_000]] * 2
