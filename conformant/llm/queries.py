@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conformant.llm.chat_snapshots import chat_texts
 from conformant.llm.fingerprints import as_text, edited_fingerprints
 from conformant.llm.language_model import interpolated_scores
+from conformant.llm.licenses import NOTICES, find_licenses, phrase
 from conformant.llm.line_dedup import drop_repeated_lines, index_lines
 from conformant.llm.mixing import mix_sources
 from conformant.llm.near_duplicates import near_duplicates
@@ -107,3 +108,17 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as one training text."""
     return chat_texts(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+#: Phrases by which texts name a license.
+LICENSE_PHRASES = (phrase("mit", "under the mit license"), phrase("apache-2", "apache license version 2"), phrase("cc-by-nc", "cc by nc"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licenses: those that it names by a fixed phrase, with the first and last place, and all that notices show."""
+    found = find_licenses(_documents(spark, folder), LICENSE_PHRASES + NOTICES)
+    named = found.withColumn("named", F.filter("found", lambda f: f["notice"] < len(LICENSE_PHRASES)))
+    starts, labels = F.transform("named", lambda f: f["start"]), lambda c: F.array_join(F.array_sort(F.array_distinct(F.transform(c, lambda f: f["label"]))), ",")
+    places = [F.size("named").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word")]
+    score = F.coalesce(F.array_max(F.transform("found", lambda f: f["share"])), F.lit(0.0)).alias("score")
+    return named.select("doc_id", "n_words", *places, labels("named").alias("base_labels"), labels("found").alias("labels"), score)
