@@ -17,16 +17,16 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 def _prefixes(turns: DataFrame) -> DataFrame:
     """Each conversation's beginnings: ``conv_id``, ``length`` in turns, whether it is the ``whole``, and two hashes."""
-    slim = turns.select("conv_id", "turn", *[F.xxhash64("role", F.isnull("role"), F.coalesce("text", F.lit("")), F.lit(i)).alias(f"hash{i}") for i in range(2)]).distinct()
+    slim = turns.select("conv_id", "turn", *[F.xxhash64(F.lit(i), "role", F.isnull("role"), F.coalesce("text", F.lit(""))).alias(f"hash{i}") for i in range(2)]).distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "hash0", "hash1")
     placed = slim.withColumn("length", F.row_number().over(order)).withColumn("whole", F.lead(F.lit(1)).over(order).isNull())
     # sums over (place, turn) name a sequence; halves of 32 bits can't overflow
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashed = [F.xxhash64("length", "hash0", "hash1", F.lit(i)) for i in range(2)]
+    hashed = [F.xxhash64(F.lit(i), "length", "hash0", "hash1") for i in range(2)]
     halves = [F.sum(half).over(running) for h in hashed for half in (h.bitwiseAND(F.lit(LOW)), F.shiftrightunsigned(h, 32))]
     sums = placed.select("conv_id", "length", "whole", *[h.alias(f"sum{i}") for i, h in enumerate(halves)])
     names = [f"sum{i}" for i in range(4)]
-    return sums.select("conv_id", "length", "whole", F.xxhash64(*names).alias("key_a"), F.xxhash64(*names, F.lit(1)).alias("key_b"))
+    return sums.select("conv_id", "length", "whole", F.xxhash64(F.lit(0), *names).alias("key_a"), F.xxhash64(F.lit(1), *names).alias("key_b"))
 
 
 def longest_conversations(turns: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def chat_texts(turns: DataFrame) -> DataFrame:
     """The longest conversations, each as one ``text``; see ``longest_conversations`` for the other columns."""
     kept = stored(longest_conversations(turns), "conversations")
     own = turns.join(kept.select("conv_id"), "conv_id", "left_semi")
-    order = [F.xxhash64("role", F.isnull("role"), F.coalesce("text", F.lit("")), F.lit(i)).alias(f"hash{i}") for i in range(2)]
+    order = [F.xxhash64(F.lit(i), "role", F.isnull("role"), F.coalesce("text", F.lit(""))).alias(f"hash{i}") for i in range(2)]
     listed = F.array_sort(F.collect_set(F.struct("turn", *order, rendered_turn(F.col("role"), F.col("text")).alias("shown"))))
     texts = own.groupBy("conv_id").agg(F.concat_ws("", F.transform(listed, lambda t: t["shown"])).alias("text"))
     return texts.join(kept, "conv_id").select("conv_id", "n_turns", "n_copies", "text")

@@ -9,21 +9,16 @@ have pull these sums the same way. In scripts without spaces, characters stand f
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conformant.sources.sinks import stored
-
 EXACT = 16
 SKETCH = 32  # each number holds two sums of bits
 LOW = (1 << 32) - 1
 TWO_BITS = (1 << 32) + 1
-WINDOW = 4
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
 #: A character of a script without spaces, or a word; long ones in parts.
 _WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,16}}"
-BUCKET_ROWS = 1000
-GROUP_BUCKETS = 10_000
 
 
 def _with(value: Column, use) -> Column:
@@ -31,32 +26,29 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _sum(values: Column, of) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + of(x))
-
-
-def _shifted(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftrightunsigned", value, bits)
-
-
-def _windows(paragraph: Column) -> Column:
-    """Hashes of all runs of ``WINDOW`` words; a shorter paragraph is one run, a blank one none."""
-    words = F.transform(F.regexp_extract_all(paragraph, F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w))
-    run = lambda own, i: F.xxhash64(*[F.get(own, i + k) for k in range(WINDOW)])
-    runs = lambda own: F.transform(F.sequence(F.lit(0), F.greatest(F.size(own) - WINDOW, F.lit(0))), lambda i: run(own, i))
-    return _with(words, lambda own: F.when(F.size(own) > 0, runs(own)).otherwise(F.array().cast("array<long>")))
+def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """Fingerprint the text of each row.
 
+    Args:
+        texts: A null text is an empty one, which has one empty paragraph. Rows with equal ``keys`` add up to one text. Further columns are ignored.
+            Rows that are already dealt out by some of the keys are not shuffled.
 
-def fingerprint(text: Column) -> Column:
-    """A text's fingerprint as an array of whole numbers; a null text is an empty one, which has one empty paragraph."""
-    text = F.coalesce(text, F.lit(""))
-    paragraphs = F.transform(F.split(text, "\n"), lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
-    places = F.sequence(F.lit(0), F.lit(EXACT - 1))
-    exact = _with(paragraphs, lambda own: F.transform(places, lambda i: _sum(own, lambda p: F.xxhash64(p["a"], p["b"], i).bitwiseAND(F.lit(LOW))).bitwiseAND(F.lit(LOW))))
-    windows = F.flatten(F.transform(F.split(text, "\n"), _windows))
-    bits = F.sequence(F.lit(0), F.lit(SKETCH - 1))
-    sketch = _with(windows, lambda own: F.concat(F.array(F.size(own).cast("long")), F.transform(bits, lambda bit: _sum(own, lambda h: _shifted(h, bit).bitwiseAND(F.lit(TWO_BITS))))))
-    return F.concat(exact, sketch)
+    Returns:
+        ``keys`` and ``fingerprint``, an array of whole numbers.
+    """
+    lines = texts.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("_line"))
+    # two independent hashes of 64 bits stand for a line; the number comes first, or the second would follow from the first
+    split = lines.select(*keys, F.regexp_extract_all("_line", F.lit(_WORD), F.lit(0)).alias("_words"), *[F.xxhash64(F.lit(i), "_line").alias(f"_line{i}") for i in range(2)])
+    n = F.size("_words")
+    following = [F.slice("_words", i, n) for i in (2, 3, 4)]
+    runs = F.slice(F.arrays_zip("_words", *[c.alias(f"w{i}") for i, c in enumerate(following)]), F.lit(1), F.greatest(n - 3, F.lit(1)))
+    rows = split.select(*keys, "_line0", "_line1", F.posexplode_outer(runs).alias("_place", "_run"))
+    hashed = rows.select(*keys, "_line0", "_line1", F.coalesce("_place", F.lit(0)).alias("_place"), F.when(F.col("_run").isNotNull(), F.xxhash64("_run")).alias("_hash"))
+    exact = [F.sum(F.when(F.col("_place") == 0, F.xxhash64(F.lit(i), "_line0", "_line1").bitwiseAND(F.lit(LOW))).otherwise(0)) for i in range(EXACT)]
+    sketch = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(F.lit(TWO_BITS))) for i in range(SKETCH)]
+    sums = [F.count("_hash"), *[F.coalesce(s, F.lit(0)) for s in sketch]]
+    added = hashed.groupBy(*keys).agg(*[s.alias(f"_{i}") for i, s in enumerate([*exact, *sums])])
+    return added.select(*keys, F.array(*[F.col(f"_{i}").bitwiseAND(F.lit(LOW)) if i < EXACT else F.col(f"_{i}") for i in range(EXACT + 1 + SKETCH)]).alias("fingerprint"))
 
 
 def inserted(print_: Column, more: Column) -> Column:
@@ -86,55 +78,3 @@ def likeness(a: Column, b: Column) -> Column:
     pair = _with(F.struct(_pulls(a).alias("a"), _pulls(b).alias("b")), lambda p: F.struct(product(p["a"], p["b"]).alias("ab"), (product(p["a"], p["a"]) * product(p["b"], p["b"])).alias("aabb")))
     shared = _with(pair, lambda p: F.when(p["aabb"] > 0, F.least(F.greatest(p["ab"] / F.sqrt(p["aabb"]), F.lit(0.0)), F.lit(1.0))).otherwise(0.0))
     return F.when(F.slice(a, 1, EXACT) == F.slice(b, 1, EXACT), 1.0).otherwise(shared)
-
-
-def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` of the row with the next larger ``key``; the last row's next is the first.
-
-    Rows are dealt to ranges of the key with about ``BUCKET_ROWS`` rows each, and looked up within them, so that no task sorts the table. The
-    last row of a range gets the first row of the next one. Rows with equal keys follow each other in the order of ``columns``.
-    Rows without a key are in no order: their ``next`` is null.
-    """
-    keys = docs.select(key).filter(F.col(key).isNotNull())
-    n, low, high = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-    ranges = max(1, n // BUCKET_ROWS)
-    width = max(1.0, (float(high or 0) - float(low or 0)) / ranges)
-    bucket = F.floor((F.col(key).cast("double") - F.lit(float(low or 0))) / F.lit(width))
-
-    # the first key of each range, and the one after it: in groups of ranges, then between groups
-    firsts = keys.groupBy(bucket.alias("bucket")).agg(F.min(key).alias("first")).withColumn("group", F.floor(F.col("bucket") / GROUP_BUCKETS))
-    groups = firsts.groupBy("group").agg(F.min("first").alias("group_first"))
-    after = F.coalesce(F.lead("group_first").over(Window.orderBy("group")), F.lit(low))  # a row for each 10,000,000 of docs
-    groups = groups.select("group", after.alias("group_next"))
-    inside = F.lead("first").over(Window.partitionBy("group").orderBy("bucket"))
-    following = stored(firsts.withColumn("inside", inside).join(groups, "group").select(F.col("bucket").alias("before"), F.coalesce("inside", "group_next").alias("first")), "ranges")
-
-    value = F.struct(*columns)
-    starts = docs.join(following, F.col(key) == F.col("first")).groupBy("before").agg(F.min(value).alias("start"))
-    order = Window.partitionBy("bucket").orderBy(key, *columns)
-    placed = docs.filter(F.col(key).isNotNull()).withColumn("bucket", bucket).withColumn("next", F.lead(value).over(order))
-    found = placed.join(starts, F.col("bucket") == F.col("before"), "left").select(*docs.columns, F.coalesce("next", "start").alias("next"))
-    return found.unionByName(docs.filter(F.col(key).isNull()).withColumn("next", F.lit(None).cast(found.schema["next"].dataType)))
-
-
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text, and the same text with its latter half overwritten by the start of the next document's.
-
-    Args:
-        docs: ``doc_id`` and ``text``; further columns are ignored. A null text is empty. See ``with_next`` for repeated and
-            null ids; a text without a next one loses its latter half.
-
-    Returns:
-        ``doc_id``, ``n_chars``, ``edited`` (the edited text), ``fingerprint`` and ``edited_fingerprint`` (arrays), and the likeness of the
-        first to the second, ``near_edited``, and to the next document's, ``near_next``.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(texts, "doc_id", ["text"])
-    n = F.char_length("text")
-    half = F.floor(n / 2).cast("int")
-    following = F.coalesce("next.text", F.lit(""))
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(following, F.lit(1), half))
-    printed = pairs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), fingerprint(F.col("text")).alias("fingerprint"), fingerprint(following).alias("next_fingerprint"))
-    printed = printed.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-    near = lambda other: likeness(F.col("fingerprint"), F.col(other))
-    return printed.select("doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", near("edited_fingerprint").alias("near_edited"), near("next_fingerprint").alias("near_next"))

@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conformant.llm.chat_snapshots import chat_texts
-from conformant.llm.fingerprints import as_text, edited_fingerprints
 from conformant.llm.language_model import interpolated_scores
 from conformant.llm.licenses import NOTICES, find_licenses, phrase
 from conformant.llm.line_dedup import drop_repeated_lines, index_lines
 from conformant.llm.mixing import mix_sources
 from conformant.llm.near_duplicates import near_duplicates
-
 from conformant.llm.packing import pack_documents
 from conformant.llm.personal_data import KINDS, find_personal_data, spans_text
 from conformant.llm.toxicity import fit_toxicity, toxicity_scores
@@ -97,14 +95,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(number, ("email", "ip", "card", "phone")), F.sha2(spans_text(formal).cast("binary"), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
 
 
-def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint beside that of an edited copy and that of the next document."""
-    found = edited_fingerprints(_documents(spark, folder))
-    digest = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
-    prints = [as_text(F.col(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")]
-    return found.select("doc_id", "n_chars", digest, *prints, "near_edited", "near_next")
-
-
 def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as one training text."""
     return chat_texts(spark.read.parquet(f"{folder}/conversations.parquet"))

@@ -1,45 +1,45 @@
 from pyspark.sql import functions as F
 
-from conformant.llm.fingerprints import as_text, deleted, edited_fingerprints, fingerprint, inserted, likeness, with_next
+from conformant.llm.fingerprints import EXACT, as_text, deleted, fingerprints, inserted, likeness
 from tests.llm.rows import ODD, documents, sentence
 
 
-def test_paragraphs_add_up_in_any_order(spark):
-    row = spark.createDataFrame([("a one. b\nc\nd", "d\na one. b\nc", "a one. b\nd", "c")], "all string, moved string, less string, c string")
-    p = {c: fingerprint(F.col(c)) for c in row.columns}
-    got = row.select(
-        (as_text(p["all"]) == as_text(p["moved"])).alias("same"), (as_text(p["all"]) == as_text(p["less"])).alias("other"),
-        (inserted(p["less"], p["c"]) == p["all"]).alias("inserted"), (deleted(p["all"], p["c"]) == p["less"]).alias("deleted"),
-        likeness(p["all"], p["moved"]).alias("one"), likeness(p["all"], fingerprint(F.lit(None))).alias("none"),
-    ).first()
-    assert tuple(got) == (True, False, True, True, 1.0, 0.0)
+def _prints(spark, texts):
+    """Each text's fingerprint beside that of the first."""
+    found = fingerprints(documents(spark, list(enumerate(texts))), ["doc_id"])
+    first = found.filter("doc_id = 0").select(F.col("fingerprint").alias("first"))
+    return found.crossJoin(first).orderBy("doc_id")  # made-up rows, one on the right
 
 
-def test_next_rows_across_ranges(spark, monkeypatch):
-    monkeypatch.setattr("conformant.llm.fingerprints.BUCKET_ROWS", 3)
-    monkeypatch.setattr("conformant.llm.fingerprints.GROUP_BUCKETS", 2)
-    ids = [-5, 0, 1, 2, 3, 40, 41, 10**9, 2 * 10**9, 2 * 10**9 + 1, 5 * 10**9]
-    docs = documents(spark, [(i, str(i)) for i in ids] + [(None, "none")]).select("doc_id", "text")
-    found = {r.doc_id: r.next and r.next.text for r in with_next(docs, "doc_id", ["text"]).collect()}
-    assert found == {i: str(j) for i, j in zip(ids, ids[1:] + ids[:1], strict=True)} | {None: None}
+def test_paragraphs_add_up_in_any_order(spark):
+    texts = ["a one. b\nc\nd", "d\na one. b\nc", "a one. b\nd", "c", "", None]
+    rows = _prints(spark, texts).select((F.col("fingerprint") == F.col("first")).alias("same"), likeness(F.col("first"), F.col("fingerprint")).alias("near")).collect()
+    assert [r.same for r in rows] == [True, True, False, False, False, False] and rows[1].near == 1.0 and rows[5].near == 0.0
+    by_id = {r.doc_id: r.fingerprint for r in _prints(spark, texts).collect()}
+    row = spark.createDataFrame([tuple(by_id[i] for i in (0, 2, 3))], "whole array<long>, less array<long>, c array<long>")
+    changed = row.select((inserted(F.col("less"), F.col("c")) == F.col("whole")), (deleted(F.col("whole"), F.col("c")) == F.col("less")), as_text(F.col("whole")) == as_text(F.col("less")))
+    assert tuple(changed.first()) == (True, True, False)
 
 
-def test_likeness_follows_the_shared_half(spark):
-    texts = [(i, "\n".join(f"line {i} {j} of text." for j in range(60))) for i in range(20)]
-    rows = edited_fingerprints(documents(spark, texts)).collect()
-    assert all(0.2 < r.near_edited < 0.8 for r in rows) and sum(r.near_next for r in rows) / 20 < 0.15
-    assert all(len(r.edited) in range(r.n_chars - 3, r.n_chars + 1) for r in rows)
+def test_numbers_of_a_vector_are_independent(spark):
+    # if one number followed from another, lines that agree on the first would agree on all
+    rows = [r.fingerprint[:EXACT] for r in fingerprints(documents(spark, [(i, f"line {i}") for i in range(200)]), ["doc_id"]).collect()]
+    for i in range(1, EXACT):
+        common = sum(bin((row[0] ^ row[i]) & 0xFFFFFFFF).count("1") for row in rows) / (32 * len(rows))
+        assert 0.45 < common < 0.55
 
 
-def test_likeness_needs_no_sentence_marks(spark):
-    # made-up texts of one line: words without a mark, and Chinese characters without spaces
-    words = [(i, sentence(300, i)) for i in range(10)]
-    unspaced = [(i, "".join(chr(0x4E00 + (i * 7919 + j * j * 31) % 20000) for j in range(400))) for i in range(10, 20)]
-    rows = edited_fingerprints(documents(spark, words + unspaced)).collect()
-    assert all(0.2 < r.near_edited < 0.8 for r in rows) and sum(r.near_next for r in rows) / 20 < 0.15
+def test_likeness_follows_what_is_shared(spark):
+    # made-up texts of one line without any sentence marks: words, and Chinese characters without spaces
+    words = sentence(300, 1).split()
+    unspaced = "".join(chr(0x4E00 + (j * j * 31) % 20000) for j in range(400))
+    near = [r.near for r in _prints(spark, [" ".join(words), " ".join(words[:150]) + sentence(150, 2), sentence(300, 3)]).select(likeness(F.col("first"), F.col("fingerprint")).alias("near")).collect()]
+    assert near[0] == 1.0 and 0.3 < near[1] < 0.7 and near[2] < 0.3
+    near = [r.near for r in _prints(spark, [unspaced, unspaced[:200] + unspaced[:-201:-1]]).select(likeness(F.col("first"), F.col("fingerprint")).alias("near")).collect()]
+    assert 0.3 < near[1] < 0.7
 
 
 def test_odd_rows(spark):
-    rows = edited_fingerprints(documents(spark, ODD)).collect()
-    assert sorted((r.doc_id or 0, r.n_chars) for r in rows) == sorted((i or 0, len(t or "")) for i, t in ODD)
-    assert edited_fingerprints(documents(spark, [])).count() == 0
+    numbered = documents(spark, ODD).withColumn("row", F.monotonically_increasing_id())
+    assert fingerprints(numbered, ["doc_id", "row"]).count() == len(ODD)
+    assert fingerprints(documents(spark, []), ["doc_id"]).count() == 0
