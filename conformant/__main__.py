@@ -1,6 +1,7 @@
 """Command line: run the Silver or Gold build, or any named query.
 
     python -m conformant silver-build --feeds /data/landing --out /data/silver
+    python -m conformant warehouse-build --feeds /data/exports --out /data/warehouse --format csv
     python -m conformant gold-build --silver /data/silver --out /data/gold
     python -m conformant query report_monthly_sales --feeds /data/landing [--out /data/reports/monthly]
 
@@ -27,6 +28,15 @@ def _query(name: str):
     return fn
 
 
+def _feeds(spark: SparkSession, args: argparse.Namespace):
+    from conformant.plans.feeds import RetailFeeds
+    from conformant.plans.retail import ENTITIES, SHOPS
+    from conformant.sources.tables import MISSING_TEXTS, TextFormat
+
+    text = TextFormat(tuple(args.null_text or MISSING_TEXTS))
+    return RetailFeeds(spark, args.feeds, args.format, {shop.feed_name(e): text for shop in SHOPS for e in ENTITIES})
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="conformant", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -34,6 +44,12 @@ def main(argv: list[str] | None = None) -> int:
     sb.add_argument("--feeds", required=True)
     sb.add_argument("--out", required=True)
     sb.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    wb = sub.add_parser("warehouse-build", help="write all Silver and Gold tables, whatever rules the feeds break")
+    for build in (sb, wb):
+        build.add_argument("--null-text", action="append", help="text that means null in CSV feeds; repeat for several")
+    wb.add_argument("--feeds", required=True)
+    wb.add_argument("--out", required=True)
+    wb.add_argument("--format", default="csv", choices=["parquet", "csv"])
     gb = sub.add_parser("gold-build", help="write the Gold dimensions and fact from Silver tables")
     gb.add_argument("--silver", required=True)
     gb.add_argument("--out", required=True)
@@ -44,13 +60,16 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"conformant-{args.command}").getOrCreate()
-    if args.command == "silver-build":
+    if args.command == "warehouse-build":
+        from conformant.plans.jobs import run_warehouse_build
+
+        run_warehouse_build(_feeds(spark, args), args.out).show()
+    elif args.command == "silver-build":
         from conformant.operators.quality import RuleViolationError
-        from conformant.plans.feeds import RetailFeeds
         from conformant.plans.jobs import run_silver_build
 
         try:
-            result = run_silver_build(RetailFeeds(spark, args.feeds, args.format), args.out)
+            result = run_silver_build(_feeds(spark, args), args.out)
         except RuleViolationError as err:
             print(err, file=sys.stderr)
             return 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conformant.operators.harmonize import missing_columns
 from conformant.plans.retail import ENTITIES, SHOPS, ShopSpec
-from conformant.sources.tables import file_position, read_landed
+from conformant.sources.tables import TextFormat, in_file_order, read_landed
 
 
 @dataclass
@@ -17,15 +18,15 @@ class RetailFeeds:
     """The raw feeds of every shop, read lazily from the files landed in ``base``.
 
     A feed is every file named ``<entity>_<shop>.<fmt>`` or
-    ``<entity>_<shop>-<part>.<fmt>`` in the folder. ``null_tokens`` lists texts
-    of CSV feeds that mean null, such as ``NA``. Lines without a ``record_no``
-    get their position in the file.
+    ``<entity>_<shop>-<part>.<fmt>`` in the folder. ``text`` says how CSV feeds
+    are written, by feed name. Lines without a ``record_no`` get their position
+    in the feed's files.
     """
 
     spark: SparkSession
     base: str
     fmt: str = "parquet"
-    null_tokens: tuple[str, ...] = ()
+    text: Mapping[str, TextFormat] = field(default_factory=dict)
     _cache: dict = field(default_factory=dict, repr=False)
 
     def raw(self, entity: str, shop: ShopSpec) -> DataFrame:
@@ -33,9 +34,10 @@ class RetailFeeds:
             raise ValueError(f"unknown entity {entity!r}")
         key = (entity, shop.source)
         if key not in self._cache:
-            raw = read_landed(self.spark, self.base, shop.feed_name(entity), self.fmt, self.null_tokens)
+            feed = shop.feed_name(entity)
+            raw = read_landed(self.spark, self.base, feed, self.fmt, self.text.get(feed, TextFormat()))
             if entity == "order_items" and "record_no" not in raw.columns:
-                raw = raw.withColumn("record_no", file_position())
+                raw = in_file_order(raw, "record_no")
             self._cache[key] = raw
         return self._cache[key]
 

@@ -6,10 +6,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from conformant.operators.harmonize import MissingColumnsError, missing_columns
 from conformant.operators.quality import RULE_REPORT_SCHEMA, RuleViolationError, failed_errors, rule_report
 from conformant.plans.audits import rule_checks, ship_delay_warnings
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold import GOLD_TABLES, GoldLayer
+from conformant.plans.retail import ENTITIES
 from conformant.plans.silver import SilverLayer, StoredSilver
 from conformant.sources.sinks import write_table
 
@@ -77,3 +79,22 @@ def run_gold_build(spark: SparkSession, silver_dir: str, out_dir: str) -> DataFr
         info = write_table(getattr(gold, name), f"{out}/{name}")
         summary.append((name, info["rows"], info["cols"]))
     return spark.createDataFrame(summary, "table_name string, row_count long, column_count long")
+
+
+def run_warehouse_build(feeds: RetailFeeds, out_dir: str) -> DataFrame:
+    """Build the whole warehouse from raw feeds: five Silver tables under ``silver``, nine Gold tables under ``gold``.
+
+    Feeds need only their required columns; if any lack some, nothing is written and the error names them all. Other broken rules
+    don't stop the build. Returns the fact.
+    """
+    absent = {}
+    for entity in ENTITIES:
+        for shop, raw in feeds.each(entity):
+            if missing := missing_columns(raw, shop.required(entity)):
+                absent[shop.feed_name(entity)] = missing
+    if absent:
+        raise MissingColumnsError("; ".join(f"{feed}: missing required columns {names}" for feed, names in absent.items()))
+    out = out_dir.rstrip("/")
+    write_silver_tables(SilverLayer(feeds), f"{out}/silver")
+    run_gold_build(feeds.spark, f"{out}/silver", f"{out}/gold")
+    return feeds.spark.read.parquet(f"{out}/gold/fact_order_item")

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conformant.plans import analytics, audits, identities, order_insights, reports
+from conformant.plans import analytics, audits, identities, label_suggestions, order_insights, quarantine, reports
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold import GoldLayer
+from conformant.plans.gold_audit import audit_gold_tables
+from conformant.plans.jobs import run_gold_build, run_silver_build, write_silver_tables
 from conformant.plans.silver import SilverLayer
+from conformant.session import work_dir
 
 
 def open_feeds(spark: SparkSession, feed_dir: str) -> RetailFeeds:
@@ -291,17 +294,11 @@ def silver_build(spark: SparkSession, feed_dir: str) -> DataFrame:
     The job writes Silver only when no blocking rule fails; the report is
     returned either way.
     """
-    from conformant.plans.jobs import run_silver_build
-    from conformant.session import work_dir
-
     return run_silver_build(open_feeds(spark, feed_dir), work_dir(spark, "silver"), raise_on_failure=False).report
 
 
 def gold_build(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the Silver tables of the feeds, then run the Silver-to-Gold job on them."""
-    from conformant.plans.jobs import run_gold_build, write_silver_tables
-    from conformant.session import work_dir
-
     base = work_dir(spark, "warehouse")
     write_silver_tables(open_silver(spark, feed_dir), f"{base}/silver")
     return run_gold_build(spark, f"{base}/silver", f"{base}/gold")
@@ -309,11 +306,16 @@ def gold_build(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def gold_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the Silver and Gold tables of the feeds, then audit the Gold tables as written."""
-    from conformant.plans.gold_audit import audit_gold_tables
-    from conformant.plans.jobs import run_gold_build, write_silver_tables
-    from conformant.session import work_dir
-
     base = work_dir(spark, "warehouse")
     write_silver_tables(open_silver(spark, feed_dir), f"{base}/silver")
     run_gold_build(spark, f"{base}/silver", f"{base}/gold")
     return audit_gold_tables(spark, f"{base}/silver", f"{base}/gold")
+
+
+def unmapped_label_suggestions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return label_suggestions.unmapped_label_suggestions(open_silver(spark, feed_dir))
+
+
+def silver_build_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Run the build for dirty feeds into a fresh folder and return what it rejected."""
+    return quarantine.run_quarantine_build(open_feeds(spark, feed_dir), work_dir(spark, "quarantine-build"))

@@ -30,6 +30,10 @@ class AliasCatalog:
         rows = [(m.code, m.name, list(m.aliases)) for m in self.members]
         return spark.createDataFrame(rows, f"code {self.code_type}, name string, aliases array<string>")
 
+    def alias_table(self, spark: SparkSession) -> DataFrame:
+        """One row per alias: code, name, alias."""
+        return self.table(spark).select("code", "name", F.explode("aliases").alias("alias"))
+
     def alias_map(self) -> Mapping[str, AliasMember]:
         return {a: m for m in self.members for a in m.aliases}
 

@@ -2,66 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from conformant.sources.sinks import stored
 
-def landed_pattern(feed: str, fmt: str = "parquet") -> str:
-    """File-name pattern of a feed's landed files: ``<feed>.<fmt>`` or ``<feed>-<part>.<fmt>``."""
-    return f"{{{feed}.{fmt},{feed}-*.{fmt}}}"
+#: Texts that exports write where a value is missing.
+MISSING_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN",
+    "None", "n/a", "nan", "null",
+)
 
 
-def file_position() -> Column:
-    """A number that grows with a row's place in its file.
+@dataclass(frozen=True)
+class TextFormat:
+    """How a feed's text files are written.
 
-    A row's part of the file begins at a byte that no earlier part has as many rows as, so the byte and the count
-    of rows from there keep the order across parts.
+    A field that is wholly one of ``null_texts`` is null, quoted or not. Where fields may hold ``line_breaks``, one task reads a
+    whole file, so large feeds should land as many files; without them, files are split.
     """
-    rows_before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return F.col("_metadata.file_block_start") + rows_before
+
+    null_texts: tuple[str, ...] = MISSING_TEXTS
+    line_breaks: bool = True
+
+
+def landed_pattern(feed: str, fmt: str = "parquet") -> str:
+    """File-name pattern of a feed's landed files: ``<feed>.<fmt>`` or ``<feed>-<part>.<fmt>``."""
+    return f"{{{feed}.{fmt},{feed}-*.{fmt}}}"
 
 
-def read_landed(
-    spark: SparkSession, folder: str, feed: str, fmt: str = "parquet", null_tokens: tuple[str, ...] = ()
-) -> DataFrame:
-    """Read every landed file of one feed in ``folder`` as one table."""
+def read_landed(spark: SparkSession, folder: str, feed: str, fmt: str = "parquet", text: TextFormat = TextFormat()) -> DataFrame:
+    """Read everything that landed of one feed in ``folder`` as one table; a text feed may also be a folder of files of that name."""
     if fmt == "parquet":
         return spark.read.option("pathGlobFilter", landed_pattern(feed, fmt)).parquet(folder)
     if fmt == "csv":
-        return read_csv_feed(spark, folder, null_tokens=null_tokens, path_glob=landed_pattern(feed, fmt))
+        return read_csv_feed(spark, f"{folder.rstrip('/')}/{landed_pattern(feed, fmt)}", text)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_csv_feed(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    null_tokens: tuple[str, ...] = (),
-    multi_line: bool = False,
-    path_glob: str | None = None,
-) -> DataFrame:
-    """Read a headered, quoted UTF-8 CSV feed with every column as text.
-
-    Columns are bound by header name, never by position. ``types`` casts named
-    columns afterwards with ``try_cast`` (so a bad value gives null instead of
-    failing the job); unlisted columns stay text, which keeps leading zeros of
-    postal codes. ``null_tokens`` lists texts read as null. ``multi_line`` is
-    opt-in because it prevents splitting a file across tasks.
+def read_csv_feed(spark: SparkSession, path: str, text: TextFormat = TextFormat()) -> DataFrame:
+    """Read a headered, quoted UTF-8 CSV feed with every column as text, which keeps leading zeros and white space.
+
+    Columns are named by the header. All files of a feed must have the same header; one that differs fails the read instead of
+    filling the wrong columns.
+    """
+    reader = spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').option("encoding", "UTF-8")
+    df = reader.option("multiLine", text.line_breaks).option("maxCharsPerColumn", -1).csv(path)
+    return df.select(*[F.when(~F.col(f"`{c}`").isin(*text.null_texts), F.col(f"`{c}`")).alias(c) for c in df.columns])
+
+
+def in_file_order(df: DataFrame, out: str) -> DataFrame:
+    """Number the rows of files from 1 in column ``out``: files by name, and rows as they stand in them.
+
+    ``df`` reads the files without joins or shuffles. Rows are written with their place within the part of the file that one task reads; the
+    rows of all earlier parts are added to it.
     """
-    reader = spark.read.option("pathGlobFilter", path_glob) if path_glob else spark.read
-    df = (
-        reader.option("header", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    if null_tokens:
-        df = df.withColumns({c: F.when(~F.col(c).isin(*null_tokens), F.col(c)) for c in df.columns})
-    for name, typ in (types or {}).items():
-        if name in df.columns:
-            df = df.withColumn(name, F.col(name).try_cast(typ))
-    return df
+    own = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id")]
+    rows = stored(df.select("*", *own), "landed-rows")
+    parts = rows.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)  # a row for each part of a file
+    starts = parts.select("_file", "_block", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    return rows.join(starts, ["_file", "_block"]).select(*df.columns, (F.col("_id") + F.col("_start")).alias(out))
