@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -55,6 +56,15 @@ class RetailFeeds:
         """(shop, raw frame) for every shop."""
         return [(shop, self.raw(entity, shop)) for shop in SHOPS]
 
+    def landed_before(self, moment: dt.date | None) -> "RetailFeeds":
+        """The feeds as they stood at the beginning of a day (null: now). Lists without landing times are whole."""
+        frames = {}
+        for entity in ENTITIES:
+            for shop, raw in self.each(entity):
+                dated = moment is not None and "loaded_at" in raw.columns
+                frames[entity, shop.source] = raw.where(F.col("loaded_at") < F.lit(moment).cast("timestamp_ntz")) if dated else raw
+        return RetailFeeds.from_frames(self.spark, frames)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[tuple[str, str], DataFrame]) -> "RetailFeeds":
         """Feeds from frames already in hand, keyed by (entity, source)."""

@@ -13,6 +13,7 @@ from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold import GOLD_TABLES, GoldLayer
 from conformant.plans.retail import ENTITIES
 from conformant.plans.silver import SilverLayer, StoredSilver
+from conformant.sources.releases import Releases
 from conformant.sources.sinks import write_table
 
 SILVER_TABLES = ("categories", "products", "customers", "orders", "order_items")
@@ -98,3 +99,19 @@ def run_warehouse_build(feeds: RetailFeeds, out_dir: str) -> DataFrame:
     write_silver_tables(SilverLayer(feeds), f"{out}/silver")
     run_gold_build(feeds.spark, f"{out}/silver", f"{out}/gold")
     return feeds.spark.read.parquet(f"{out}/gold/fact_order_item")
+
+
+def publish_warehouse(releases: Releases, release: int, feeds: RetailFeeds) -> None:
+    """Publish the five Silver tables (as ``silver_<name>``) and the nine Gold tables of the feeds as one release.
+
+    Broken rules don't stop it. A release that is already published stays as it is.
+    """
+
+    def write(folder: str) -> None:
+        for name, df in SilverLayer(feeds).tables().items():
+            write_table(df, f"{folder}/silver_{name}")
+        gold = GoldLayer(StoredSilver(releases.spark, folder, "silver_"))
+        for name in GOLD_TABLES:
+            write_table(getattr(gold, name), f"{folder}/{name}")
+
+    releases.publish(release, write)

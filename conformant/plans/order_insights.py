@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from conformant.functions.dates import calendar_days_between
 from conformant.operators.dimensions import latest_rows
-from conformant.plans.retail import SHIPPING_METHODS
+from conformant.operators.working_days import with_working_days
+from conformant.plans.retail import SHIPPING_METHODS, YEARLY_HOLIDAYS
 from conformant.plans.silver import SilverLayer
 
 CUSTOMER_DETAILS = ("country", "region", "city", "postal_code", "address", "email")
 
+# Of rows that landed together, that with the greatest values in this order is the order's latest version.
+ORDER_VERSION = ["global_order_id", "loaded_at", "ship_date", "order_date", "shipping_method_id", "global_customer_id", "source_system"]
+
 
 def delivery_performance_by_region(silver: SilverLayer) -> DataFrame:
     """Shipped orders, mean lead days and missed delivery targets per shop, customer region and shipping method.
@@ -19,9 +23,7 @@ def delivery_performance_by_region(silver: SilverLayer) -> DataFrame:
     Each order counts once, as it landed last. Orders are summed per customer
     before they meet the customers, so a customer with very many orders costs one row.
     """
-    orders = latest_rows(silver.orders, "global_order_id", "loaded_at", [
-        "global_order_id", "loaded_at", "ship_date", "order_date", "shipping_method_id", "global_customer_id", "source_system",
-    ])
+    orders = latest_rows(silver.orders, "global_order_id", "loaded_at", ORDER_VERSION)
     targets = SHIPPING_METHODS.table(silver.spark).select(F.col("code").alias("shipping_method_id"), "sla_max_days")
     shipped = (
         orders.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
@@ -90,3 +92,16 @@ def products_bought_together(silver: SilverLayer) -> DataFrame:
     return pairs.select(
         "product_a", "product_b", "n_orders", "n_orders_a", "n_orders_b", (F.col("n_orders") * n_baskets / by_chance).alias("lift")
     )
+
+
+def order_working_days(silver: SilverLayer) -> DataFrame:
+    """Each shipped order's time to shipment in working days, and whether it missed the method's target.
+
+    Each order counts once, as it landed last.
+    """
+    orders = latest_rows(silver.orders, "global_order_id", "loaded_at", ORDER_VERSION)
+    shipped = orders.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
+    targets = SHIPPING_METHODS.table(silver.spark).select(F.col("code").alias("shipping_method_id"), "sla_max_days")
+    timed = with_working_days(shipped, "order_date", "ship_date", YEARLY_HOLIDAYS).join(F.broadcast(targets), "shipping_method_id", "left")  # three fixed rows
+    late = (F.col("working_days") > F.col("sla_max_days")).alias("is_late")
+    return timed.select("global_order_id", "source_system", "order_date", "ship_date", "shipping_method_id", "working_days", late)

@@ -6,15 +6,18 @@ Every query plans over the whole feeds; nothing is sampled or capped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from conformant.plans import analytics, audits, identities, label_suggestions, order_insights, quarantine, reports
+from conformant.plans import analytics, audits, identities, label_suggestions, order_insights, profiles, quarantine, reports
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold import GoldLayer
 from conformant.plans.gold_audit import audit_gold_tables
-from conformant.plans.jobs import run_gold_build, run_silver_build, write_silver_tables
+from conformant.plans.jobs import publish_warehouse, run_gold_build, run_silver_build, write_silver_tables
 from conformant.plans.silver import SilverLayer
 from conformant.session import work_dir
+from conformant.sources.releases import Releases
 
 
 def open_feeds(spark: SparkSession, feed_dir: str) -> RetailFeeds:
@@ -319,3 +322,22 @@ def unmapped_label_suggestions(spark: SparkSession, feed_dir: str) -> DataFrame:
 def silver_build_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run the build for dirty feeds into a fresh folder and return what it rejected."""
     return quarantine.run_quarantine_build(open_feeds(spark, feed_dir), work_dir(spark, "quarantine-build"))
+
+
+def order_working_days(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return order_insights.order_working_days(open_silver(spark, feed_dir))
+
+
+def landing_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Summarise every landing month of every feed, then profile all months up to each from the summaries."""
+    summaries = profiles.LandingSummaries(spark, work_dir(spark, "landing-summaries"))
+    summaries.add(open_feeds(spark, feed_dir))
+    return summaries.profile_to_each_month()
+
+
+def warehouse_releases(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Publish the warehouse as it stood at two year ends and as it stands now, and list the tables of all releases."""
+    published = Releases(spark, work_dir(spark, "warehouse-releases"))
+    for release, before in enumerate((dt.date(2023, 1, 1), dt.date(2024, 1, 1), None), 1):
+        publish_warehouse(published, release, open_feeds(spark, feed_dir).landed_before(before))
+    return published.table_sizes()

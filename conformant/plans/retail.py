@@ -154,6 +154,9 @@ MAX_SHIP_DELAY_DAYS = 20
 # Largest quantity the line audit accepts.
 MAX_LINE_QUANTITY = 15
 
+# Days of every year on which neither shop ships, as month and day.
+YEARLY_HOLIDAYS = ("01-01", "12-25")
+
 # Payment types: code, name, aliases.
 PAYMENT_TYPES = AliasCatalog(
     members=(

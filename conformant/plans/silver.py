@@ -212,15 +212,16 @@ class SilverLayer:
 
 
 class StoredSilver(SilverLayer):
-    """Silver tables read back from ``<base>/<table>`` Parquet directories."""
+    """Silver tables read back from ``<base>/<prefix><table>`` Parquet directories."""
 
-    def __init__(self, spark, base: str):
+    def __init__(self, spark, base: str, prefix: str = ""):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.prefix = prefix
         self.feeds = None
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/{name}")
+        return self.spark.read.parquet(f"{self.base}/{self.prefix}{name}")
 
     @cached_property
     def categories(self) -> DataFrame:
