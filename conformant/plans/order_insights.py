@@ -105,3 +105,24 @@ def order_working_days(silver: SilverLayer) -> DataFrame:
     timed = with_working_days(shipped, "order_date", "ship_date", YEARLY_HOLIDAYS).join(F.broadcast(targets), "shipping_method_id", "left")  # three fixed rows
     late = (F.col("working_days") > F.col("sla_max_days")).alias("is_late")
     return timed.select("global_order_id", "source_system", "order_date", "ship_date", "shipping_method_id", "working_days", late)
+
+
+def suspect_line_prices(silver: SilverLayer, factor: int = 10, least_lines: int = 5) -> DataFrame:
+    """Lines priced at least ``factor`` times above or below what their product usually costs, and the revenue that this distorts.
+
+    The median is exact. It is found among a product's distinct prices and their counts, so a best seller's lines never meet in one task.
+    Lines that landed again count once.
+    """
+    lines = silver.lines.dropDuplicates(["source_system", "record_no"])
+    priced = lines.where(F.col("product_code").isNotNull() & (F.col("unit_price_eur") > 0)).withColumn("_cents", F.rint(F.col("unit_price_eur") * 100).cast("long"))
+    counts = priced.groupBy("product_code", "_cents").agg(F.count("*").alias("_n"))
+    product = Window.partitionBy("product_code")
+    placed = counts.withColumn("_upto", F.sum("_n").over(product.orderBy("_cents"))).withColumn("_all", F.sum("_n").over(product))
+    # the prices in the two middle places, which are one if the number of lines is odd
+    middle = lambda place: F.min(F.when(F.col("_upto") >= F.floor(place), F.col("_cents")))
+    medians = placed.where(F.col("_all") >= least_lines).groupBy("product_code").agg((middle((F.col("_all") + 1) / 2) + middle((F.col("_all") + 2) / 2)).alias("_twice"))
+    found = priced.join(medians, "product_code").where((2 * F.col("_cents") >= factor * F.col("_twice")) | (2 * factor * F.col("_cents") <= F.col("_twice")))
+    excess = (F.col("quantity") * (2 * F.col("_cents") - F.col("_twice")) / 200).cast("double").alias("excess_amount_eur")
+    return found.select(
+        "source_system", "record_no", "order_id", "product_code", "quantity", "unit_price_eur", (F.col("_twice") / 200).cast("double").alias("median_price_eur"), excess
+    )

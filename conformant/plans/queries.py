@@ -341,3 +341,7 @@ def warehouse_releases(spark: SparkSession, feed_dir: str) -> DataFrame:
     for release, before in enumerate((dt.date(2023, 1, 1), dt.date(2024, 1, 1), None), 1):
         publish_warehouse(published, release, open_feeds(spark, feed_dir).landed_before(before))
     return published.table_sizes()
+
+
+def suspect_line_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return order_insights.suspect_line_prices(open_silver(spark, feed_dir))

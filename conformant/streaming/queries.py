@@ -32,6 +32,7 @@ from conformant.streaming.ingest import LineIngest
 from conformant.streaming.runner import run_to_end, start_batches
 from conformant.streaming.sales import CurrentFactMaintainer, MonthlySalesMaintainer, envelope
 from conformant.streaming.sources import shop_streams
+from conformant.streaming.unmatched import UnmatchedLines
 from conformant.streaming.upserts import LatestUpsert
 
 CUSTOMER_ATTRS = [c for c in CUSTOMER_COLUMNS if c != "loaded_at"]
@@ -103,6 +104,14 @@ def start_current_fact(
     return start_batches(_orders_and_lines(spark, folder, max_files_per_trigger), handler, f"{state}/checkpoint", **kw), handler
 
 
+def start_unmatched_lines(
+    spark: SparkSession, folder: str, state: str, max_files_per_trigger: int | None = None, **kw
+) -> tuple[StreamingQuery, UnmatchedLines]:
+    """Log orders and lines as they land; call the handler's ``report`` after each run."""
+    handler = UnmatchedLines(spark, state)
+    return start_batches(_orders_and_lines(spark, folder, max_files_per_trigger), handler, f"{state}/checkpoint", **kw), handler
+
+
 def _run(spark: SparkSession, folder: str, name: str, starter) -> DataFrame:
     query, handler = starter(spark, folder, work_dir(spark, name))
     run_to_end(query)
@@ -137,3 +146,10 @@ def monthly_sales_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fact_order_item_current(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Order-line fact joined to each order's latest version, kept by order month."""
     return _run(spark, feed_dir, "current-fact", start_current_fact)
+
+
+def unmatched_lines_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order lines whose order has not landed within seven days, each reported once."""
+    query, handler = start_unmatched_lines(spark, feed_dir, work_dir(spark, "unmatched-lines"))
+    run_to_end(query)
+    return handler.report(spark)

@@ -1,12 +1,15 @@
 """Identity groups, details as of an order, and the audit of written Gold tables, on made-up feeds worked out by hand."""
 
 import datetime as dt
+from decimal import Decimal
+from statistics import median
 
 from conformant.functions.keys import global_id
+from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold_audit import audit_gold_tables
 from conformant.plans.identities import customer_identity_groups
 from conformant.plans.jobs import run_gold_build, write_silver_tables
-from conformant.plans.order_insights import orders_customer_as_of
+from conformant.plans.order_insights import orders_customer_as_of, suspect_line_prices
 from conformant.plans.silver import SilverLayer
 from pyspark.sql import functions as F
 from tests.feeds_builder import T0, clean_rows, make_feeds
@@ -68,3 +71,22 @@ def test_gold_audit_counts_revenue_of_an_order_landed_twice(spark, tmp_out):
     assert found["duplicate_keys", "dim_customer"] == (0, True)
     assert found["unresolved_keys", "payment_type_sk"] == (1, None)  # no catalog knows bizum
     assert all(passed for (check, _), (_, passed) in found.items() if check == "dangling_keys")
+
+
+def test_prices_far_from_the_median(spark, data_dir):
+    silver = SilverLayer(RetailFeeds(spark, f"{data_dir}/sf0.01"))
+    lines = {(r.source_system, r.record_no): r for r in silver.lines.collect()}
+    prices = {}
+    for r in lines.values():
+        if r.product_code is not None and (r.unit_price_eur or 0) > 0:
+            prices.setdefault(r.product_code, []).append(Decimal(str(r.unit_price_eur)))
+    expected = {}
+    for key, r in lines.items():
+        own = prices.get(r.product_code, [])
+        if len(own) < 5 or not (r.unit_price_eur or 0) > 0:
+            continue
+        usual, price = median(own), Decimal(str(r.unit_price_eur))
+        if price >= 10 * usual or 10 * price <= usual:
+            expected[key] = (float(usual), None if r.quantity is None else float(r.quantity * (price - usual)))
+    found = {(r.source_system, r.record_no): (r.median_price_eur, r.excess_amount_eur) for r in suspect_line_prices(silver).collect()}
+    assert expected and found == expected
