@@ -12,9 +12,9 @@ from conformant.plans.audits import rule_checks, ship_delay_warnings
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold import GOLD_TABLES, GoldLayer
 from conformant.plans.retail import ENTITIES
-from conformant.plans.silver import SilverLayer, StoredSilver
+from conformant.plans.silver import CatalogSilver, SilverLayer, StoredSilver
 from conformant.sources.releases import Releases
-from conformant.sources.sinks import write_table
+from conformant.sources.sinks import write_bucketed, write_table
 
 SILVER_TABLES = ("categories", "products", "customers", "orders", "order_items")
 WARNINGS_TABLE = "ship_delay_warnings"
@@ -67,6 +67,21 @@ def write_silver_tables(silver: SilverLayer, out_dir: str) -> list[dict]:
     return [write_table(df, f"{out}/{name}") for name, df in silver.tables().items()]
 
 
+def register_silver_tables(silver: SilverLayer, out_dir: str, prefix: str, buckets: int) -> CatalogSilver:
+    """Write the Silver tables into the catalog, orders and lines bucketed by order.
+
+    The fact and all else that joins or groups lines by order then shuffles no lines. Choose ``buckets`` so that one holds about
+    128 MB of lines. ``prefix`` starts the names of the tables and may name a database.
+    """
+    out, keys = out_dir.rstrip("/"), {"orders": "global_order_id", "order_items": "order_id"}
+    for name, df in silver.tables().items():
+        if name in keys:
+            write_bucketed(df, f"{prefix}{name}", f"{out}/{name}", keys[name], ["line_number"] if name == "order_items" else [], buckets)
+        else:
+            df.write.mode("overwrite").format("parquet").option("path", f"{out}/{name}").saveAsTable(f"{prefix}{name}")
+    return CatalogSilver(silver.spark, prefix)
+
+
 def run_gold_build(spark: SparkSession, silver_dir: str, out_dir: str) -> DataFrame:
     """Read the Silver tables, write the eight dimensions then the fact, and report sizes.
 

@@ -250,3 +250,13 @@ class StoredSilver(SilverLayer):
     @cached_property
     def order_items_with_order_id(self) -> DataFrame:
         return self.order_items.filter(F.col("order_id").isNotNull())
+
+
+class CatalogSilver(StoredSilver):
+    """Silver tables named ``<prefix><table>`` in the session's catalog, as ``register_silver_tables`` writes them."""
+
+    def __init__(self, spark, prefix: str):
+        super().__init__(spark, "", prefix)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.prefix}{name}")

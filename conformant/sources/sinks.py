@@ -41,6 +41,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, order: Sequence[str], buckets: int) -> None:
+    """Write ``df`` as a catalog table whose files hold the rows of one hash bucket of ``key`` each, sorted by ``key`` and ``order``.
+
+    Later joins and groupings by ``key`` read the buckets as they are, without a shuffle.
+    """
+    writer = df.repartition(buckets, key).write.mode("overwrite").format("parquet").option("path", path)
+    writer.bucketBy(buckets, key).sortBy(key, *order).saveAsTable(table)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
