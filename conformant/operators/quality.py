@@ -64,8 +64,8 @@ class RuleCheck:
 def _table_report(base: DataFrame, checks: Sequence[RuleCheck]) -> DataFrame:
     """All rules over one table counted in one pass over it, one output row per rule.
 
-    Where keys must be unique, each row lists its values of all such keys, and the values are counted
-    together. The row's other broken rules go with the first value, so that they count once.
+    Where one key must be unique, rows are grouped by it as it is. Where several must be, each row lists its values of
+    all such keys, and the values are counted together. The row's other broken rules go with the first value, so that they count once.
     """
     names = [f"c{i}" for i in range(len(checks))]
     row_rules = [(n, c) for n, c in zip(names, checks, strict=True) if not c.keys]
@@ -74,7 +74,11 @@ def _table_report(base: DataFrame, checks: Sequence[RuleCheck]) -> DataFrame:
         for n, c in zip(names, checks, strict=True) if c.keys
     ]
     broken = [F.coalesce(c.condition, F.lit(False)).cast("long").alias(n) for n, c in row_rules]
-    if values:
+    if len(values) == 1:
+        (unique,) = [c for c in checks if c.keys]
+        keys = [(F.col(k) if isinstance(k, str) else k).alias(f"key{i}") for i, k in enumerate(unique.keys)]
+        table = base.select(*keys, *broken).groupBy(*[f"key{i}" for i in range(len(keys))]).agg(F.count(F.lit(1)).alias("n_rows"), *[F.sum(n).alias(n) for n, _ in row_rules])
+    elif values:
         listed = base.select(F.posexplode(F.array(*values)).alias("place", "value"), *broken)
         table = listed.groupBy("value").agg(
             F.count(F.lit(1)).alias("n_rows"), *[F.sum(F.when(F.col("place") == 0, F.col(n))).alias(n) for n, _ in row_rules]
@@ -82,7 +86,7 @@ def _table_report(base: DataFrame, checks: Sequence[RuleCheck]) -> DataFrame:
     else:
         table = base.select(*broken)
     counts = table.agg(*[
-        (F.count_if((F.col("value.rule") == n) & (F.col("n_rows") > 1)) if c.keys else F.coalesce(F.sum(n), F.lit(0))).alias(n)
+        (F.count_if((F.col("value.rule") == n if len(values) > 1 else F.lit(True)) & (F.col("n_rows") > 1)) if c.keys else F.coalesce(F.sum(n), F.lit(0))).alias(n)
         for n, c in zip(names, checks, strict=True)
     ])
     rows = F.array(*[

@@ -15,6 +15,7 @@ from conformant.operators.dimensions import latest_rows
 from conformant.operators.sequencing import number_within_group
 from conformant.plans.gold import FACT_COLUMNS, fact_lines, order_keys
 from conformant.plans.silver import ORDER_COLUMNS, ORDER_ITEM_COLUMNS
+from conformant.sources.sinks import stored
 from conformant.streaming.buckets import (
     BATCH,
     BUCKET,
@@ -167,7 +168,7 @@ class CurrentFactMaintainer(_LoggedOrdersAndLines):
 
         def rewrite() -> DataFrame:
             orders, lines = self.logged(spark, buckets)
-            fresh = self._fresh_rows(orders, lines)
+            fresh = stored(self._fresh_rows(orders, lines), "fresh-fact-rows")  # joined once, then read for months and rows
             # Months the touched orders occupy now, and occupied before (from the order-month index,
             # read for the touched buckets only).
             before = read_buckets(spark, index_path, buckets, fresh.select("global_order_id", ORDER_MONTH, BUCKET).schema)
