@@ -21,13 +21,15 @@ class RetailFeeds:
     A feed is every file named ``<entity>_<shop>.<fmt>`` or
     ``<entity>_<shop>-<part>.<fmt>`` in the folder. ``text`` says how CSV feeds
     are written, by feed name. Lines without a ``record_no`` get their position
-    in the feed's files.
+    in the feed's files. ``erased`` names customers whose personal details every
+    table built from these feeds leaves out (``plans.erasure``).
     """
 
     spark: SparkSession
     base: str
     fmt: str = "parquet"
     text: Mapping[str, TextFormat] = field(default_factory=dict)
+    erased: DataFrame | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def raw(self, entity: str, shop: ShopSpec) -> DataFrame:
@@ -50,7 +52,7 @@ class RetailFeeds:
                 raw = self.raw(entity, shop)
                 absent = {c: F.lit(None).cast("string") for c in missing_columns(raw, shop.required(entity))}
                 frames[entity, shop.source] = raw.withColumns(absent) if absent else raw
-        return RetailFeeds.from_frames(self.spark, frames)
+        return RetailFeeds.from_frames(self.spark, frames, self.erased)
 
     def each(self, entity: str):
         """(shop, raw frame) for every shop."""
@@ -63,11 +65,11 @@ class RetailFeeds:
             for shop, raw in self.each(entity):
                 dated = moment is not None and "loaded_at" in raw.columns
                 frames[entity, shop.source] = raw.where(F.col("loaded_at") < F.lit(moment).cast("timestamp_ntz")) if dated else raw
-        return RetailFeeds.from_frames(self.spark, frames)
+        return RetailFeeds.from_frames(self.spark, frames, self.erased)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: dict[tuple[str, str], DataFrame]) -> "RetailFeeds":
+    def from_frames(cls, spark: SparkSession, frames: dict[tuple[str, str], DataFrame], erased: DataFrame | None = None) -> "RetailFeeds":
         """Feeds from frames already in hand, keyed by (entity, source)."""
-        feeds = cls(spark, base="")
+        feeds = cls(spark, base="", erased=erased)
         feeds._cache.update(frames)
         return feeds

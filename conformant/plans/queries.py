@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conformant.plans import analytics, audits, identities, label_suggestions, order_insights, profiles, quarantine, reports
+from conformant.plans import analytics, audits, demand, erasure, identities, label_suggestions, order_insights, profiles, quarantine, reports
 from conformant.plans.feeds import RetailFeeds
 from conformant.plans.gold import GoldLayer
 from conformant.plans.gold_audit import audit_gold_tables
@@ -345,3 +345,16 @@ def warehouse_releases(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def suspect_line_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
     return order_insights.suspect_line_prices(open_silver(spark, feed_dir))
+
+
+def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Units of each product that the busy weeks before the end of 2024 will need, as known on their first Monday."""
+    return demand.weekly_demand_forecast(open_silver(spark, feed_dir), dt.date(2024, 11, 4))
+
+
+def customer_data_erasure(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the customer tables of the feeds, then erase the details of customers who left before 2023 from them."""
+    tables = erasure.CustomerTables(open_feeds(spark, feed_dir), work_dir(spark, "customer-tables"))
+    tables.build()
+    tables.erase_departed(dt.date(2023, 1, 1))
+    return tables.customers()

@@ -33,6 +33,8 @@ CUSTOMER_COLUMNS = [
     "region", "city", "postal_code", "address", "registration_date", "deactivation_date",
     "activation_date", "loaded_at",
 ]
+#: What tells who a customer is; region and city stay for reports when these are erased.
+PERSONAL_DETAILS = ("gov_id", "customer_name", "email", "postal_code", "address")
 ORDER_COLUMNS = [
     "global_order_id", "global_customer_id", "order_id_source", "customer_id_source",
     "order_date", "ship_date", "payment_type", "status", "delivery_method",
@@ -124,6 +126,16 @@ def customers_frame(raw: DataFrame, shop: ShopSpec) -> DataFrame:
     )
 
 
+def mark_erased(customers: DataFrame, erased: DataFrame) -> DataFrame:
+    """Silver customers with ``erased``: whether their row landed before their details were erased.
+
+    ``erased`` has one row for each such ``global_customer_id``, with ``through``, its last landing then.
+    """
+    marked = customers.join(erased, "global_customer_id", "left")
+    covered = F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.col("through"))
+    return marked.select(*customers.columns, F.coalesce(F.col("through").isNotNull() & covered, F.lit(False)).alias("erased"))
+
+
 def orders_frame(raw: DataFrame, shop: ShopSpec) -> DataFrame:
     """One shop's orders in Silver shape."""
     df = bind_feed(raw, shop, "orders")
@@ -177,7 +189,11 @@ class SilverLayer:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return union_sources([customers_frame(raw, shop) for shop, raw in self.feeds.each("customers")])
+        rows = union_sources([customers_frame(raw, shop) for shop, raw in self.feeds.each("customers")])
+        if self.feeds.erased is None:
+            return rows
+        details = {c: F.when(~F.col("erased"), F.col(c)) for c in PERSONAL_DETAILS}
+        return mark_erased(rows, self.feeds.erased).withColumns(details).drop("erased")
 
     @cached_property
     def orders(self) -> DataFrame:
