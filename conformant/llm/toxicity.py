@@ -21,6 +21,8 @@ MAX_TRAINING_TEXTS = 20_000
 MAX_FEATURES = 4096
 LEAST_TEXTS = 3
 LEAST_EVIDENCE = 10.8  # chi-square of one chance in 1,000
+PAIRED_TERMS = 2048
+LEAST_PAIR_EVIDENCE = 100  # ten standard deviations: there are some million pairs, and copies of a text repeat its pairs
 FACTORS = 8
 STEPS = 150
 
@@ -70,6 +72,31 @@ def _informative(terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return best[evidence[best] >= LEAST_EVIDENCE]
 
 
+def _telling_pairs(terms: list[np.ndarray], toxic: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Terms that tell something beside another one, such as the mention of a group beside an insult, though perhaps nothing alone.
+
+    Looks at all pairs of the terms in ``alone`` and the most frequent others. A pair counts if how many of its texts are toxic differs
+    from what either term lets expect.
+    """
+    seen = np.bincount(np.concatenate(terms), minlength=1 << TERM_BITS)
+    others = np.argsort(-np.where(np.isin(np.arange(len(seen)), alone), 0, seen), kind="stable")[: max(PAIRED_TERMS - len(alone), PAIRED_TERMS // 2)]
+    pool = np.concatenate([alone[: PAIRED_TERMS // 2], others[seen[others] >= LEAST_TEXTS]])
+    places = np.full(1 << TERM_BITS, -1, np.int32)
+    places[pool] = np.arange(len(pool))
+    both, bad = np.zeros((2, len(pool), len(pool)), np.float32)
+    for a in range(0, len(terms), 2000):
+        holds = np.zeros((len(terms[a : a + 2000]), len(pool)), np.float32)
+        for row, own in zip(holds, terms[a : a + 2000], strict=True):
+            row[(at := places[own])[at >= 0]] = 1
+        both += holds.T @ holds
+        bad += holds.T @ (holds * toxic[a : a + 2000, None].astype(np.float32))
+    n = np.diag(both)[:, None]
+    rate = (np.diag(bad)[:, None] + 0.5) / (n + 1)
+    spread = both * rate * (1 - rate) * (1 - both / n)
+    evidence = np.where(spread >= 1, (bad - both * rate) ** 2 / np.maximum(spread, 1), 0)
+    return pool[(np.minimum(evidence, evidence.T) >= LEAST_PAIR_EVIDENCE).any(axis=1)]
+
+
 def train(terms: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
     """Fit a machine to texts and their labels (0 or 1) by gradient steps over all of them.
 
@@ -77,7 +104,10 @@ def train(terms: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
     """
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     places = np.full(1 << TERM_BITS, -1, np.int32)
-    features = _informative(terms, toxic) if 0 < toxic.sum() < len(toxic) else np.empty(0, np.int64)
+    features = np.empty(0, np.int64)
+    if 0 < toxic.sum() < len(toxic):
+        alone = _informative(terms, toxic)
+        features = np.append(alone, np.setdiff1d(_telling_pairs(terms, toxic, alone), alone))
     places[features] = np.arange(1, len(features) + 1)
     machine = FactorizationMachine(places, np.zeros(len(features) + 1), np.random.default_rng(5).normal(0, 0.01, (len(features) + 1, FACTORS)))
     machine.weights[0] = np.log(rate / (1 - rate))

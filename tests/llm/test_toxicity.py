@@ -17,6 +17,24 @@ def test_a_pair_of_terms_says_more_than_either():
     assert wrong.mean() < 0.01
 
 
+def test_pairs_of_terms_that_say_nothing_alone():
+    # made up: texts are toxic with both terms or neither, so each term is as frequent in toxic texts as in others
+    draw = np.random.default_rng(2)
+    one, other = draw.random((2, 3000)) < 0.5
+    texts = [f"{sentence(5, draw.integers(50))} {'slur' if a else ''} {'group' if b else ''}".encode() for a, b in zip(one, other, strict=True)]
+    machine = train(list(text_terms(texts[:2000])), (one == other)[:2000].astype(float))
+    assert ((machine.scores(list(text_terms(texts[2000:]))) > 0.5) == (one == other)[2000:]).mean() > 0.99
+
+
+def test_a_group_mention_counts_only_beside_an_insult():
+    # made up: half of the texts with an insult are toxic, namely those that mention a group
+    draw = np.random.default_rng(3)
+    insult, group = draw.random((2, 4000)) < [[0.2], [0.5]]
+    texts = [f"{sentence(5, draw.integers(50))} {'insult' if a else ''} {'group' if b else ''}".encode() for a, b in zip(insult, group, strict=True)]
+    machine = train(list(text_terms(texts[:3000])), (insult & group)[:3000].astype(float))
+    assert ((machine.scores(list(text_terms(texts[3000:]))) > 0.5) == (insult & group)[3000:]).mean() > 0.99
+
+
 def test_labels_reach_the_scores_of_other_documents(spark):
     texts = [(i, f"{sentence(6, i)} {'Badword!' if i % 3 == 0 else 'fine'}") for i in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(None, 1), (5, None)], "doc_id long, toxic int")
