@@ -22,6 +22,7 @@ from conformant.llm.arrays import slices, texts_of
 from conformant.llm.cuckoo import CuckooFilter
 from conformant.sources.sinks import stored
 
+LEAST_SHARDS, SHARD_LINES = 64, 1 << 20
 SPACES = b" \t\n\r\x0b\f"
 KEY = ["key_a", "key_b"]
 _REFERENCES = "doc_id long, key_a long, key_b long"
@@ -97,16 +98,17 @@ def _changed_filters(filters: DataFrame | None, changes: DataFrame, shards: int)
     return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(change, "shard int, filter binary")
 
 
-def index_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, shards: int = 64) -> LineIndex:
+def index_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, shard_lines: int = SHARD_LINES) -> LineIndex:
     """Index the lines of ``docs`` (``doc_id``, ``text``).
 
     Args:
         min_docs: Lines in at least so many documents are repeated.
         min_chars: Shorter lines (stripped, in code points) never count.
-        shards: Number of filters; one should hold some million repeated lines at most.
+        shard_lines: About how many different lines share a filter; a task tests so many at once. There are ``LEAST_SHARDS`` filters at least.
     """
     references = stored(_references(docs, min_chars), "line-references")
     counts = stored(_counted(references), "line-counts")
+    shards = max(LEAST_SHARDS, -(-counts.count() // shard_lines))
     repeated = counts.filter(F.col("n_docs") >= min_docs).select("key_a", F.lit(True).alias("joins"), _shard(shards))
     return LineIndex(references, counts, stored(_changed_filters(None, repeated, shards), "line-filters"), min_docs, min_chars, shards)
 
