@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from conformant.plans.feeds import RetailFeeds
+from conformant.plans.retail import SHOPS
 
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
 
@@ -48,6 +52,18 @@ def make_feeds(spark, rows: dict) -> RetailFeeds:
     return RetailFeeds.from_frames(spark, frames)
 
 
+def land_feeds(spark, rows: dict, files: Path, folders: Path) -> None:
+    """Land the same feeds twice: each as one file in ``files``, and as a folder of two files in ``folders``."""
+    for shop in SHOPS:
+        for (entity, source), schema in SCHEMAS.items():
+            if source == shop.source:
+                table, name = spark.createDataFrame(rows[entity, source], schema).toArrow(), f"{shop.feed_name(entity)}.parquet"
+                pq.write_table(table, files / name)
+                (folders / name).mkdir()
+                pq.write_table(table.slice(0, 1), folders / name / "part-0.parquet")
+                pq.write_table(table.slice(1), folders / name / "part-1.parquet")
+
+
 def clean_rows() -> dict:
     """A small consistent data set that passes every blocking rule."""
     t = T0
