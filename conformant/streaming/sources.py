@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conformant.operators.harmonize import union_sources
 from conformant.plans.retail import SHOPS
-from conformant.sources.tables import landed_pattern
+from conformant.sources.tables import landed_paths
 
 
 def feed_stream(
@@ -14,16 +14,16 @@ def feed_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one feed landing in ``folder``.
 
-    Files named ``<feed>.parquet`` or ``<feed>-<anything>.parquet`` are picked
-    up in arrival order; the schema is taken from the files present at start.
+    Files named ``<feed>.parquet`` or ``<feed>-<anything>.parquet``, and those
+    in folders of such names, are picked up in arrival order; the schema is
+    taken from the files present at start.
     ``max_files_per_trigger`` bounds a micro-batch, such as a first run over a long history.
     """
-    pattern = landed_pattern(feed)
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    paths = landed_paths(folder, feed)
+    reader = spark.readStream.schema(spark.read.parquet(paths).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(paths)
 
 
 def shop_streams(spark: SparkSession, folder: str, entity: str, transform, max_files_per_trigger=None) -> DataFrame:
